@@ -27,20 +27,36 @@ from crease.operators.balls import (
     player_roster,
 )
 
-BAT_BALLS = " + ".join(f"r{n}" for n in BATTING_BUCKETS)
-BAT_RUNS = " + ".join(f"{n} * r{n}" for n in BATTING_BUCKETS if n)
-BOWL_BALLS = " + ".join(f"r{n}" for n in BOWLING_BUCKETS)
-BOWL_RUNS = " + ".join(f"{n} * r{n}" for n in BOWLING_BUCKETS if n)
 
+def _balls(buckets, prefix: str = "") -> str:
+    return " + ".join(f"{prefix}r{n}" for n in buckets)
 
-def strike_rate_hundredths() -> Column:
-    """Runs per 100 balls in hundredths, half up, exactly; 0 with no counted ball."""
-    return half_up_hundredths(f"100 * ({BAT_RUNS})", f"({BAT_BALLS})")
 
+def _runs(buckets, prefix: str = "") -> str:
+    return " + ".join(f"{n} * {prefix}r{n}" for n in buckets if n)
 
-def economy_hundredths() -> Column:
+
+BAT_BALLS = _balls(BATTING_BUCKETS)
+BAT_RUNS = _runs(BATTING_BUCKETS)
+BOWL_BALLS = _balls(BOWLING_BUCKETS)
+BOWL_RUNS = _runs(BOWLING_BUCKETS)
+
+
+def strike_rate_hundredths(prefix: str = "") -> Column:
+    """Runs per 100 balls in hundredths, half up, exactly; 0 with no counted ball.
+
+    ``prefix`` names the histogram columns (``<prefix>r0`` ...).
+    """
+    return half_up_hundredths(
+        f"100 * ({_runs(BATTING_BUCKETS, prefix)})", f"({_balls(BATTING_BUCKETS, prefix)})"
+    )
+
+
+def economy_hundredths(prefix: str = "") -> Column:
     """Runs per scorebook over in hundredths, half up, exactly; 0 with no ball."""
-    return half_up_hundredths(f"10 * ({BOWL_RUNS})", scorebook_tenths(BOWL_BALLS))
+    return half_up_hundredths(
+        f"10 * ({_runs(BOWLING_BUCKETS, prefix)})", scorebook_tenths(_balls(BOWLING_BUCKETS, prefix))
+    )
 
 
 def raw_batting(w: BattingWeights = BattingWeights()) -> Column:
@@ -54,12 +70,12 @@ def raw_bowling(w: BowlingWeights = BowlingWeights()) -> Column:
     return F.expr(f"CAST({w.base} + {w.dot} * r0 + {w.wicket} * wickets - ({BOWL_RUNS}) AS BIGINT)")
 
 
-def strike_rate() -> Column:
-    return hundredths_to_double(strike_rate_hundredths())
+def strike_rate(prefix: str = "") -> Column:
+    return hundredths_to_double(strike_rate_hundredths(prefix))
 
 
-def economy() -> Column:
-    return hundredths_to_double(economy_hundredths())
+def economy(prefix: str = "") -> Column:
+    return hundredths_to_double(economy_hundredths(prefix))
 
 
 def adjusted_batting(raw: Column, rate: Column, w: BattingWeights = BattingWeights()) -> Column:
