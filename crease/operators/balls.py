@@ -78,6 +78,36 @@ def bowling_histogram(balls: DataFrame) -> DataFrame:
     )
 
 
+def role_histograms(balls: DataFrame) -> DataFrame:
+    """Batting and bowling histograms in one pass: (season, role, player, r0..r6, wickets).
+
+    Each ball yields a batting row (runs off the bat) and a bowling row (total
+    runs, credited wicket), so one shuffle serves both roles. Batting rows
+    keep the count of fives in r5, which no batting formula reads.
+    """
+    sides = F.explode(
+        F.array(
+            F.struct(
+                F.lit("batting").alias("role"),
+                F.col("batsman").alias("player"),
+                F.col("batsman_runs").alias("runs"),
+                F.lit(False).alias("wicket"),
+            ),
+            F.struct(
+                F.lit("bowling").alias("role"),
+                F.col("bowler").alias("player"),
+                F.col("total_runs").alias("runs"),
+                bowler_wicket().alias("wicket"),
+            ),
+        )
+    )
+    rows = balls.select("season", sides.alias("s")).select("season", "s.*").where(F.col("player").isNotNull())
+    return rows.groupBy("season", "role", "player").agg(
+        *[F.count_if(F.col("runs") == n).alias(f"r{n}") for n in BOWLING_BUCKETS],
+        F.count_if(F.col("wicket")).alias("wickets"),
+    )
+
+
 def fielding_credits(balls: DataFrame) -> DataFrame:
     """Per (season, fielder): distinct (match, batsman, kind) and distinct (match, bowler, kind).
 

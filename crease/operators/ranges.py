@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crease.config import ROLES, RangeRules
 from crease.functions.scalars import truncated_ratio
 from crease.operators import ratings as R
-from crease.operators.balls import BOWLING_BUCKETS, batting_histogram, bowling_histogram
+from crease.operators.balls import BOWLING_BUCKETS, fielding_credits, role_histograms
 from crease.operators.ranking import with_positions
 from crease.operators.teams import season_ranges
 
@@ -29,21 +29,22 @@ def season_facts(balls: DataFrame) -> DataFrame:
     """(player, season, role, score, r0..r6, wickets): the season score used by ranges.
 
     The score is the adjusted batting or bowling score, or the fielding
-    score; histogram fields are those of the role (null where the role has none).
+    score; histogram fields are those of the role (r5 and wickets are null
+    for batting, all are null for fielding).
     """
     null_long = F.lit(None).cast("bigint")
-    bat = R.score_batting(batting_histogram(balls)).select(
-        "player", "season", F.lit("batting").alias("role"), F.col("adjusted").alias("score"),
-        *[F.col(c) if c in BAT_FIELDS else null_long.alias(c) for c in HIST_FIELDS],
+    hist = R.score_roles(role_histograms(balls))
+    batting = F.col("role") == F.lit("batting")
+    played = hist.select(
+        "player", "season", "role", F.col("adjusted").alias("score"),
+        *[F.when(batting & F.lit(c not in BAT_FIELDS), null_long).otherwise(F.col(c)).alias(c) for c in HIST_FIELDS],
     )
-    bowl = R.score_bowling(bowling_histogram(balls)).select(
-        "player", "season", F.lit("bowling").alias("role"), F.col("adjusted").alias("score"),
-        *[F.col(c) for c in HIST_FIELDS],
-    )
-    field = R.fielding_ratings(balls).select(
+    roster = hist.select("season", "player").distinct()
+    credits = fielding_credits(balls).select("season", "player", F.col("by_batsman").alias("credits"))
+    field = R.fielding_from_roster(roster, credits, ["season", "player"]).select(
         "player", "season", F.lit("fielding").alias("role"), "score", *[null_long.alias(c) for c in HIST_FIELDS]
     )
-    return bat.unionByName(bowl).unionByName(field)
+    return played.unionByName(field)
 
 
 def player_timelines(facts: DataFrame) -> DataFrame:
@@ -66,6 +67,20 @@ def _upto(entries: Column, season: Column) -> Column:
     return F.filter(entries, lambda e: e["season"] <= season)
 
 
+def _season_hit(role: str):
+    def hit(season: Column) -> Column:
+        return F.struct(season.alias("season"), F.filter(role, lambda e: e["season"] == season).alias("hit"))
+
+    return hit
+
+
+def _running_total(role: str):
+    def total(season: Column) -> Column:
+        return F.struct(season.alias("season"), _total(_upto(F.col(role), season), "score").alias("cumulative"))
+
+    return total
+
+
 def with_seasons(df: DataFrame, seasons: DataFrame) -> DataFrame:
     """Attach the league's sorted season array (a one-row frame) as a scalar column."""
     return df.withColumn("seasons", seasons.select("seasons").scalar())
@@ -80,15 +95,7 @@ def dense_season_ratings(timelines: DataFrame, seasons: DataFrame) -> DataFrame:
             t.where(F.size(role) > 0).select(
                 F.lit(role).alias("role"),
                 "player",
-                F.explode(
-                    F.transform(
-                        "seasons",
-                        lambda s, role=role: F.struct(
-                            s.alias("season"),
-                            F.filter(role, lambda e: e["season"] == s).alias("hit"),
-                        ),
-                    )
-                ).alias("d"),
+                F.explode(F.transform("seasons", _season_hit(role))).alias("d"),
             )
         )
     out = rows[0].unionByName(rows[1]).unionByName(rows[2])
@@ -96,7 +103,7 @@ def dense_season_ratings(timelines: DataFrame, seasons: DataFrame) -> DataFrame:
         "role",
         "player",
         F.col("d.season").alias("season"),
-        F.coalesce(F.col("d.hit")[0]["score"], F.lit(0).cast("bigint")).alias("score"),
+        F.coalesce(F.get(F.col("d.hit"), 0)["score"], F.lit(0).cast("bigint")).alias("score"),
         (F.size("d.hit") > 0).alias("played"),
     )
 
@@ -110,14 +117,7 @@ def cumulative_ratings(timelines: DataFrame, seasons: DataFrame) -> DataFrame:
             t.where(F.size(role) > 0).select(
                 F.lit(role).alias("role"),
                 "player",
-                F.explode(
-                    F.transform(
-                        "seasons",
-                        lambda s, role=role: F.struct(
-                            s.alias("season"), _total(_upto(F.col(role), s), "score").alias("cumulative")
-                        ),
-                    )
-                ).alias("c"),
+                F.explode(F.transform("seasons", _running_total(role))).alias("c"),
             )
         )
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -25,6 +25,7 @@ from crease.operators.balls import (
     bowling_histogram,
     fielding_credits,
     player_roster,
+    role_histograms,
 )
 
 
@@ -99,6 +100,35 @@ def score_bowling(hist: DataFrame, w: BowlingWeights = BowlingWeights()) -> Data
     return scored.withColumn("adjusted", adjusted_bowling(F.col("raw"), F.col("economy"), w))
 
 
+def score_roles(hist: DataFrame) -> DataFrame:
+    """Raw score, rate and adjusted score of batting and bowling rows of one histogram table.
+
+    The role decides the formula row by row, so both roles share one plan
+    (and one shuffle of the balls) instead of two filtered copies.
+    """
+    batting = F.col("role") == F.lit("batting")
+    scored = hist.withColumns(
+        {
+            "raw": F.when(batting, raw_batting()).otherwise(raw_bowling()),
+            "rate": F.when(batting, strike_rate()).otherwise(economy()),
+        }
+    )
+    return scored.withColumn(
+        "adjusted",
+        F.when(batting, adjusted_batting(F.col("raw"), F.col("rate"))).otherwise(
+            adjusted_bowling(F.col("raw"), F.col("rate"))
+        ),
+    )
+
+
+def fielding_from_roster(roster: DataFrame, credits: DataFrame, keys: list[str]) -> DataFrame:
+    """Roster rows with their credit count (0 when none) and fielding score."""
+    rated = roster.join(credits, keys, "left").withColumn(
+        "credits", F.coalesce(F.col("credits"), F.lit(0).cast("bigint"))
+    )
+    return rated.withColumn("score", fielding_score(F.col("credits")))
+
+
 def batting_ratings(balls: DataFrame, w: BattingWeights = BattingWeights()) -> DataFrame:
     """Per (season, batsman): histogram, raw score, strike rate and adjusted score."""
     return score_batting(batting_histogram(balls), w).select(
@@ -160,56 +190,33 @@ def fielding_ratings(balls: DataFrame, w: FieldingWeights = FieldingWeights()) -
 
 def season_ratings(balls: DataFrame) -> DataFrame:
     """All three roles in long form: (season, role, player, score, rate, adjusted)."""
-    bat = batting_ratings(balls).select(
-        "season", F.lit("batting").alias("role"), "player", F.col("raw").alias("score"),
-        F.col("strike_rate").alias("rate"), "adjusted",
-    )
-    bowl = bowling_ratings(balls).select(
-        "season", F.lit("bowling").alias("role"), "player", F.col("raw").alias("score"),
-        F.col("economy").alias("rate"), "adjusted",
-    )
-    field = fielding_ratings(balls).select(
+    hist = score_roles(role_histograms(balls))
+    played = hist.select("season", "role", "player", F.col("raw").alias("score"), "rate", "adjusted")
+    roster = hist.select("season", "player").distinct()
+    credits = fielding_credits(balls).select("season", "player", F.col("by_batsman").alias("credits"))
+    field = fielding_from_roster(roster, credits, ["season", "player"]).select(
         "season", F.lit("fielding").alias("role"), "player", "score",
         F.lit(None).cast("double").alias("rate"), F.col("score").alias("adjusted"),
     )
-    return bat.unionByName(bowl).unionByName(field)
-
-
-def career_histograms(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Batting and bowling histograms pooled over all seasons."""
-    bat = batting_histogram(balls).groupBy("player").agg(
-        *[F.sum(f"r{n}").alias(f"r{n}") for n in BATTING_BUCKETS]
-    )
-    bowl = bowling_histogram(balls).groupBy("player").agg(
-        *[F.sum(f"r{n}").alias(f"r{n}") for n in BOWLING_BUCKETS], F.sum("wickets").alias("wickets")
-    )
-    return bat, bowl
+    return played.unionByName(field)
 
 
 def career_ratings(balls: DataFrame) -> DataFrame:
     """(role, player, raw, rate, adjusted) over all seasons pooled; bases count once.
 
-    Fielding credits are summed over the per-season credit table before any
-    roster filter: a season a player only fielded in still counts.
+    Histograms are summed over seasons before scoring. Fielding credits are
+    summed over the per-season credit table before any roster filter: a
+    season a player only fielded in still counts.
     """
-    bat_hist, bowl_hist = career_histograms(balls)
-    bat = score_batting(bat_hist).select(
-        F.lit("batting").alias("role"), "player", "raw", F.col("strike_rate").alias("rate"), "adjusted"
-    )
-    bowl = score_bowling(bowl_hist).select(
-        F.lit("bowling").alias("role"), "player", "raw", F.col("economy").alias("rate"), "adjusted"
+    season_hist = role_histograms(balls)
+    pooled = season_hist.groupBy("role", "player").agg(
+        *[F.sum(f"r{n}").alias(f"r{n}") for n in BOWLING_BUCKETS], F.sum("wickets").alias("wickets")
     )
-    roster = player_roster(balls).select("player").distinct()
+    played = score_roles(pooled).select("role", "player", "raw", "rate", "adjusted")
+    roster = season_hist.select("player").distinct()
     credits = fielding_credits(balls).groupBy("player").agg(F.sum("by_batsman").alias("credits"))
-    field = (
-        roster.join(credits, "player", "left")
-        .withColumn("credits", F.coalesce(F.col("credits"), F.lit(0).cast("bigint")))
-        .select(
-            F.lit("fielding").alias("role"),
-            "player",
-            fielding_score(F.col("credits")).alias("raw"),
-            F.lit(None).cast("double").alias("rate"),
-            fielding_score(F.col("credits")).alias("adjusted"),
-        )
+    field = fielding_from_roster(roster, credits, ["player"]).select(
+        F.lit("fielding").alias("role"), "player", F.col("score").alias("raw"),
+        F.lit(None).cast("double").alias("rate"), F.col("score").alias("adjusted"),
     )
-    return bat.unionByName(bowl).unionByName(field)
+    return played.unionByName(field)

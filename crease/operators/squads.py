@@ -96,19 +96,35 @@ def _without(pool: Column, chosen: Column) -> Column:
     return F.filter(pool, lambda c: ~F.array_contains(names, c["player"]))
 
 
-def select_squads(lists: DataFrame, rules: SquadRules = SquadRules()) -> DataFrame:
-    """Run the stages per range; returns (lo, hi, stage_picks..., squad) arrays of candidates."""
-    lists_col = F.col("lists")
-    empty = F.slice(_list_of(lists_col, rules.stages[0].pool), 1, 0)
-    df = lists.withColumn("chosen", empty)
-    for i, stage in enumerate(rules.stages, start=1):
+def stage_pools(lists: Column, rules: SquadRules = SquadRules()) -> list[Column]:
+    """Each stage's pool in the stage's own order (independent of earlier picks)."""
+    pools = []
+    for stage in rules.stages:
         source = stage.order_by if stage.pool == "all" else stage.pool
-        pool = _list_of(lists_col, source)
-        if not (stage.pool != "all" and stage.order_by == stage.pool and not stage.ascending):
+        pool = _list_of(lists, source)
+        if not (stage.order_by == source and not stage.ascending):
             pool = _sorted(pool, stage.order_by, stage.ascending)
-        picks = F.slice(_without(pool, F.col("chosen")), 1, stage.take)
-        df = df.withColumn(f"stage{i}", picks).withColumn("chosen", F.concat(F.col("chosen"), F.col(f"stage{i}")))
-    return df
+        pools.append(pool)
+    return pools
+
+
+def select_squads(lists: DataFrame, rules: SquadRules = SquadRules()) -> DataFrame:
+    """Run the stages per range as one fold; adds ``chosen`` (the squad in pick order).
+
+    The fold's accumulator is the list chosen so far; each step appends the
+    first ``take`` players of the stage's pool that are not in it yet.
+    """
+    pools = stage_pools(F.col("lists"), rules)
+    steps = F.array(
+        *[F.struct(pool.alias("pool"), F.lit(stage.take).alias("take")) for pool, stage in zip(pools, rules.stages)]
+    )
+    empty = F.slice(pools[0], 1, 0)
+    chosen = F.aggregate(
+        steps,
+        empty,
+        lambda acc, step: F.concat(acc, F.slice(_without(step["pool"], acc), 1, step["take"])),
+    )
+    return lists.withColumn("chosen", chosen)
 
 
 def squads_long(selected: DataFrame) -> DataFrame:
@@ -166,9 +182,10 @@ def rerank_pool(candidates: DataFrame, rules: SquadRules = SquadRules()) -> Data
 
 def pick_unselected(candidates: DataFrame, rules: SquadRules = SquadRules()) -> DataFrame:
     """Per range, the first three by batting plus fielding not picked in the batting stages."""
-    selected = select_squads(range_lists(ranked_lists(candidates, rules)), rules)
-    batting_stages = [f"stage{i}" for i, s in enumerate(rules.stages, start=1) if s.pool == "batting"]
-    chosen = F.concat(*[F.col(c) for c in batting_stages])
+    lists = range_lists(ranked_lists(candidates, rules))
+    batting_picks = sum(s.take for s in rules.stages if s.pool == "batting")
+    selected = select_squads(lists, rules)
+    chosen = F.slice(F.col("chosen"), 1, batting_picks)
     pool = _list_of(F.col("lists"), "batting_fielding")
     rest = F.slice(_without(pool, chosen), 1, ALTERNATIVES)
     out = selected.select("lo", "hi", F.posexplode(rest).alias("pos", "c"))
