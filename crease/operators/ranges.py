@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crease.config import ROLES, RangeRules
 from crease.functions.scalars import truncated_ratio
 from crease.operators import ratings as R
-from crease.operators.balls import BOWLING_BUCKETS, fielding_credits, role_histograms
+from crease.operators.balls import BOWLING_BUCKETS
 from crease.operators.ranking import with_positions
 from crease.operators.teams import season_ranges
 
@@ -25,26 +25,17 @@ BAT_FIELDS = ("r0", "r1", "r2", "r3", "r4", "r6")
 BOWL_FIELDS = HIST_FIELDS
 
 
-def season_facts(balls: DataFrame) -> DataFrame:
-    """(player, season, role, score, r0..r6, wickets): the season score used by ranges.
+def facts_from_season_table(table: DataFrame) -> DataFrame:
+    """(player, season, role, score, r0..r6, wickets) from a season table.
 
-    The score is the adjusted batting or bowling score, or the fielding
-    score; histogram fields are those of the role (r5 and wickets are null
-    for batting, all are null for fielding).
+    The season score of a range is the adjusted batting or bowling score, or
+    the fielding score (which the table stores as its adjusted value).
     """
-    null_long = F.lit(None).cast("bigint")
-    hist = R.score_roles(role_histograms(balls))
-    batting = F.col("role") == F.lit("batting")
-    played = hist.select(
-        "player", "season", "role", F.col("adjusted").alias("score"),
-        *[F.when(batting & F.lit(c not in BAT_FIELDS), null_long).otherwise(F.col(c)).alias(c) for c in HIST_FIELDS],
-    )
-    roster = hist.select("season", "player").distinct()
-    credits = fielding_credits(balls).select("season", "player", F.col("by_batsman").alias("credits"))
-    field = R.fielding_from_roster(roster, credits, ["season", "player"]).select(
-        "player", "season", F.lit("fielding").alias("role"), "score", *[null_long.alias(c) for c in HIST_FIELDS]
-    )
-    return played.unionByName(field)
+    return table.select("player", "season", "role", F.col("adjusted").alias("score"), *HIST_FIELDS)
+
+
+def season_facts(balls: DataFrame) -> DataFrame:
+    return facts_from_season_table(R.season_table(balls))
 
 
 def player_timelines(facts: DataFrame) -> DataFrame:

@@ -188,19 +188,42 @@ def fielding_ratings(balls: DataFrame, w: FieldingWeights = FieldingWeights()) -
     return rated.select("season", "player", "credits", fielding_score(F.col("credits"), w).alias("score"))
 
 
-def season_ratings(balls: DataFrame) -> DataFrame:
-    """All three roles in long form: (season, role, player, score, rate, adjusted)."""
+SEASON_HIST_FIELDS = tuple(f"r{n}" for n in BOWLING_BUCKETS) + ("wickets",)
+
+
+def season_table(balls: DataFrame) -> DataFrame:
+    """Every season rating of every role with its histogram, in one long table.
+
+    Columns: season, role, player, score (raw score; fielding score), rate
+    (strike rate, economy, or null), adjusted (equal to score for fielding),
+    r0..r6 and wickets (null where the role has no such count; batting
+    keeps no fives and no wickets).
+    """
+    null_long = F.lit(None).cast("bigint")
     hist = score_roles(role_histograms(balls))
-    played = hist.select("season", "role", "player", F.col("raw").alias("score"), "rate", "adjusted")
+    batting = F.col("role") == F.lit("batting")
+    played = hist.select(
+        "season", "role", "player", F.col("raw").alias("score"), "rate", "adjusted",
+        *[
+            F.when(batting & F.lit(c in ("r5", "wickets")), null_long).otherwise(F.col(c)).alias(c)
+            for c in SEASON_HIST_FIELDS
+        ],
+    )
     roster = hist.select("season", "player").distinct()
     credits = fielding_credits(balls).select("season", "player", F.col("by_batsman").alias("credits"))
     field = fielding_from_roster(roster, credits, ["season", "player"]).select(
         "season", F.lit("fielding").alias("role"), "player", "score",
         F.lit(None).cast("double").alias("rate"), F.col("score").alias("adjusted"),
+        *[null_long.alias(c) for c in SEASON_HIST_FIELDS],
     )
     return played.unionByName(field)
 
 
+def season_ratings(balls: DataFrame) -> DataFrame:
+    """All three roles in long form: (season, role, player, score, rate, adjusted)."""
+    return season_table(balls).select("season", "role", "player", "score", "rate", "adjusted")
+
+
 def career_ratings(balls: DataFrame) -> DataFrame:
     """(role, player, raw, rate, adjusted) over all seasons pooled; bases count once.
 

@@ -6,6 +6,7 @@ sf0.01 and sf0.1 (and ``odd``, a small copy with nulls and repeats).
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -56,8 +57,12 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 6)
-    if hasattr(value, "isoformat"):
-        return value.isoformat()[:10] if len(value.isoformat()) == 10 else value.isoformat()
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if isinstance(value, datetime.date):
+        return value.isoformat()
     return value
 
 
