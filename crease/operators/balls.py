@@ -37,9 +37,17 @@ def unknown_match_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def clean_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Distinct raw balls of known matches, tagged with season; empty text read as null."""
+    """Distinct raw balls of known matches, tagged with season; empty text read as null.
+
+    The balls are hash-partitioned by match id first: the join keeps that
+    partitioning (a broadcast join streams it, a sort-merge join needs it),
+    and the distinct over all columns is then clustered already, so the
+    whole-row comparison runs in every shuffle partition instead of in the
+    few scan tasks of a lightly split file.
+    """
     raw_columns = [f.name for f in DELIVERIES_SCHEMA.fields]
-    distinct = season_deliveries(deliveries, matches).dropDuplicates(["season", *raw_columns])
+    spread = deliveries.repartition(F.col("match_id"))
+    distinct = season_deliveries(spread, matches).dropDuplicates(["season", *raw_columns])
     cols = [
         blank_to_null(c).alias(c) if c in TEXT_FIELDS_WITH_BLANKS else F.col(c) for c in raw_columns
     ]
