@@ -6,6 +6,8 @@ season, a pooled career or a pooled season range.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from crease.operators.balls import (
     player_roster,
     role_histograms,
 )
+from crease.session import checkpoint_dir
 
 
 def _balls(buckets, prefix: str = "") -> str:
@@ -191,7 +194,41 @@ def fielding_ratings(balls: DataFrame, w: FieldingWeights = FieldingWeights()) -
 SEASON_HIST_FIELDS = tuple(f"r{n}" for n in BOWLING_BUCKETS) + ("wickets",)
 
 
-def season_table(balls: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class SeasonCounts:
+    """The two per-season count tables every rating is computed from.
+
+    ``hist``: (season, role, player, r0..r6, wickets) for batting and bowling;
+    ``credits``: (season, player, by_batsman, by_bowler) fielding credits.
+    Both hold a few rows per player and season, far fewer than there are
+    balls, so everything past them is small.
+    """
+
+    hist: DataFrame
+    credits: DataFrame
+
+
+def season_counts(balls: DataFrame) -> SeasonCounts:
+    """The count tables as lazy plans over the balls."""
+    return SeasonCounts(role_histograms(balls), fielding_credits(balls))
+
+
+def stored_season_counts(balls: DataFrame) -> SeasonCounts:
+    """The count tables computed once and kept with reliable checkpoints.
+
+    A query that derives many results from the ratings (season tables,
+    career pools, maxima, ranges, squads) branches many times over them;
+    without a stored copy each branch would read and shuffle the whole ball
+    table again. The checkpoints go to the session's shared checkpoint
+    folder, so they also cut the lineage back to the balls and survive the
+    loss of executors.
+    """
+    checkpoint_dir(balls.sparkSession)
+    counts = season_counts(balls)
+    return SeasonCounts(counts.hist.checkpoint(eager=True), counts.credits.checkpoint(eager=True))
+
+
+def season_table_from(counts: SeasonCounts) -> DataFrame:
     """Every season rating of every role with its histogram, in one long table.
 
     Columns: season, role, player, score (raw score; fielding score), rate
@@ -200,7 +237,7 @@ def season_table(balls: DataFrame) -> DataFrame:
     keeps no fives and no wickets).
     """
     null_long = F.lit(None).cast("bigint")
-    hist = score_roles(role_histograms(balls))
+    hist = score_roles(counts.hist)
     batting = F.col("role") == F.lit("batting")
     played = hist.select(
         "season", "role", "player", F.col("raw").alias("score"), "rate", "adjusted",
@@ -210,7 +247,7 @@ def season_table(balls: DataFrame) -> DataFrame:
         ],
     )
     roster = hist.select("season", "player").distinct()
-    credits = fielding_credits(balls).select("season", "player", F.col("by_batsman").alias("credits"))
+    credits = counts.credits.select("season", "player", F.col("by_batsman").alias("credits"))
     field = fielding_from_roster(roster, credits, ["season", "player"]).select(
         "season", F.lit("fielding").alias("role"), "player", "score",
         F.lit(None).cast("double").alias("rate"), F.col("score").alias("adjusted"),
@@ -219,27 +256,40 @@ def season_table(balls: DataFrame) -> DataFrame:
     return played.unionByName(field)
 
 
-def season_ratings(balls: DataFrame) -> DataFrame:
+def season_table(balls: DataFrame) -> DataFrame:
+    """The long season table straight from the balls (see ``season_table_from``)."""
+    return season_table_from(season_counts(balls))
+
+
+def season_ratings_from(counts: SeasonCounts) -> DataFrame:
     """All three roles in long form: (season, role, player, score, rate, adjusted)."""
-    return season_table(balls).select("season", "role", "player", "score", "rate", "adjusted")
+    return season_table_from(counts).select("season", "role", "player", "score", "rate", "adjusted")
 
 
-def career_ratings(balls: DataFrame) -> DataFrame:
+def season_ratings(balls: DataFrame) -> DataFrame:
+    return season_ratings_from(season_counts(balls))
+
+
+def career_from(counts: SeasonCounts) -> DataFrame:
     """(role, player, raw, rate, adjusted) over all seasons pooled; bases count once.
 
     Histograms are summed over seasons before scoring. Fielding credits are
     summed over the per-season credit table before any roster filter: a
     season a player only fielded in still counts.
     """
-    season_hist = role_histograms(balls)
-    pooled = season_hist.groupBy("role", "player").agg(
+    pooled = counts.hist.groupBy("role", "player").agg(
         *[F.sum(f"r{n}").alias(f"r{n}") for n in BOWLING_BUCKETS], F.sum("wickets").alias("wickets")
     )
     played = score_roles(pooled).select("role", "player", "raw", "rate", "adjusted")
-    roster = season_hist.select("player").distinct()
-    credits = fielding_credits(balls).groupBy("player").agg(F.sum("by_batsman").alias("credits"))
+    roster = counts.hist.select("player").distinct()
+    credits = counts.credits.groupBy("player").agg(F.sum("by_batsman").alias("credits"))
     field = fielding_from_roster(roster, credits, ["player"]).select(
         F.lit("fielding").alias("role"), "player", F.col("score").alias("raw"),
         F.lit(None).cast("double").alias("rate"), F.col("score").alias("adjusted"),
     )
     return played.unionByName(field)
+
+
+def career_ratings(balls: DataFrame) -> DataFrame:
+    """Career ratings straight from the balls (see ``career_from``)."""
+    return career_from(season_counts(balls))

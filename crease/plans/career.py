@@ -12,7 +12,7 @@ from crease.operators import profiles as P
 from crease.operators import ratings as R
 from crease.operators import requests as Q
 from crease.operators.balls import player_roster
-from crease.plans.players import load_balls
+from crease.plans.players import load_balls, stored_counts
 from crease.plans.ratings_sql import RATINGS_CTES
 from crease.sources import feeds
 
@@ -37,7 +37,7 @@ average AS (
 
 
 def _career(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.career_ratings(load_balls(spark, data_dir))
+    return R.career_from(stored_counts(spark, data_dir))
 
 
 def relative_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,8 @@ SELECT (row_number() OVER (ORDER BY player) + 1)::INTEGER, player FROM (SELECT D
 
 def rating_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best score of each role per season (adjusted) and over the career (raw)."""
-    balls = load_balls(spark, data_dir)
-    return P.rating_maxima(R.season_ratings(balls), R.career_ratings(balls))
+    counts = stored_counts(spark, data_dir)
+    return P.rating_maxima(R.season_ratings_from(counts), R.career_from(counts))
 
 
 RATING_MAXIMA_SQL = f"""

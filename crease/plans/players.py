@@ -23,6 +23,16 @@ def load_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.clean_balls(feeds.deliveries(spark, data_dir), matches)
 
 
+def stored_counts(spark: SparkSession, data_dir: str) -> R.SeasonCounts:
+    """The per-season count tables of the clean balls, computed once and checkpointed.
+
+    Queries that derive several rating views use these, so the balls are
+    read and shuffled for the two count tables only, whatever the number of
+    branches downstream.
+    """
+    return R.stored_season_counts(load_balls(spark, data_dir))
+
+
 def season_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ball of a known match tagged with its season, repeats kept."""
     matches = M.current_matches(feeds.match_feed(spark, data_dir))
@@ -176,7 +186,7 @@ SEASON_RATINGS_SQL = f"WITH {RATINGS_CTES} SELECT season, role, player, score, r
 
 def career_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting, bowling and fielding ratings of each player over all seasons pooled."""
-    return R.career_ratings(load_balls(spark, data_dir))
+    return R.career_from(stored_counts(spark, data_dir))
 
 
 CAREER_RATINGS_SQL = f"WITH {RATINGS_CTES} SELECT role, player, raw, rate, adjusted FROM career"

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from crease.operators import matches as M
 from crease.operators import ranges as G
+from crease.operators import ratings as R
 from crease.operators import squads as S
-from crease.plans.players import load_balls
+from crease.plans.players import stored_counts
 from crease.plans.ratings_sql import RATINGS_CTES
 from crease.sources import feeds
 
@@ -123,8 +124,8 @@ squads AS (
 def _frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Player timelines and the one-row season list of the current matches."""
     matches = M.current_matches(feeds.match_feed(spark, data_dir))
-    balls = load_balls(spark, data_dir)
-    timelines = G.player_timelines(G.season_facts(balls))
+    season = R.season_table_from(stored_counts(spark, data_dir))
+    timelines = G.player_timelines(G.facts_from_season_table(season))
     return timelines, M.seasons_present(matches)
 
 
