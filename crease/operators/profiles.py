@@ -175,3 +175,26 @@ def fill_defaults(career: DataFrame, no_strike_rate: float = 0.0, no_economy: fl
         F.coalesce("strike_rate", F.lit(no_strike_rate)).alias("strike_rate"),
         F.coalesce("economy", F.lit(no_economy)).alias("economy"),
     )
+
+
+def season_profiles(season_long: DataFrame, defaults: ProfileDefaults = ProfileDefaults()) -> DataFrame:
+    """Per (season, player): each role's season score relative to that season's best in the role.
+
+    The score is the adjusted season score (the fielding score for
+    fielding); the relative rating is trunc(100 * score / best), 0 when the
+    best is 0, and a role the player has no season row in shows the profile
+    default. Seasons' bests are one row per (season, role), so the join
+    back to the ratings is small on one side.
+    """
+    best = season_long.groupBy("season", "role").agg(F.max("adjusted").alias("best"))
+    relative = season_long.join(best, ["season", "role"]).select(
+        "season", "role", "player", truncated_ratio("adjusted", "best").alias("relative")
+    )
+    wide = relative.groupBy("season", "player").agg(
+        *[F.max(F.when(F.col("role") == r, F.col("relative"))).alias(r) for r in ROLES]
+    )
+    return wide.select(
+        "season",
+        "player",
+        *[F.coalesce(F.col(r), F.lit(getattr(defaults, r)).cast("bigint")).alias(r) for r in ROLES],
+    )

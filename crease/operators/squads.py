@@ -208,3 +208,41 @@ def squad_sheet(squads: DataFrame, batsman_slots: int = 6, no_bowling_shown: int
         "strike_rate",
         F.when(F.col("economy") == F.lit(no_economy), F.lit(None).cast("double")).otherwise(F.col("economy")).alias("economy"),
     )
+
+
+def squad_stability(squads: DataFrame, seasons: DataFrame) -> DataFrame:
+    """How settled each range's eleven is: players it shares with the range one season shorter.
+
+    For every range (lo, hi) with a squad and an earlier season of the
+    league in [lo, hi): ``prev_hi`` is the latest such season, ``squad_size``
+    the players of the (lo, hi) squad and ``carried`` how many of them were
+    also picked for (lo, prev_hi). ``seasons`` is the one-row frame of the
+    league's sorted season array.
+
+    Each squad row is emitted twice, for its own range and for the range
+    that extends it by the next season, so one grouping per (lo, hi, player)
+    pairs the two squads without joining the squad table to itself.
+    """
+    listed = squads.select("lo", "hi", "player").withColumn("seasons", seasons.select("seasons").scalar())
+    next_hi = F.array_min(F.filter("seasons", lambda s: s > F.col("hi")))
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("hi").alias("at"), F.lit(True).alias("own")),
+            F.struct(next_hi.alias("at"), F.lit(False).alias("own")),
+        )
+    )
+    rows = listed.select("lo", "player", "seasons", sides.alias("s")).select(
+        "lo", "player", "seasons", "s.*"
+    ).where(F.col("at").isNotNull())
+    per_player = rows.groupBy("lo", "at", "player").agg(
+        F.max("own").alias("own"), F.max(~F.col("own")).alias("before"), F.first("seasons").alias("seasons")
+    )
+    per_range = per_player.groupBy("lo", "at").agg(
+        F.count_if(F.col("own")).alias("squad_size"),
+        F.count_if(F.col("own") & F.col("before")).alias("carried"),
+        F.first("seasons").alias("seasons"),
+    )
+    prev_hi = F.array_max(F.filter("seasons", lambda s: (s >= F.col("lo")) & (s < F.col("at"))))
+    return per_range.where(F.col("squad_size") > 0).select(
+        "lo", F.col("at").alias("hi"), prev_hi.alias("prev_hi"), "squad_size", "carried"
+    ).where(F.col("prev_hi").isNotNull())

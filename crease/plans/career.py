@@ -64,6 +64,27 @@ def average_player(spark: SparkSession, data_dir: str) -> DataFrame:
 AVERAGE_PLAYER_SQL = f"WITH {PROFILE_CTES} SELECT role, players, average FROM average"
 
 
+def player_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's season-by-season ratings relative to that season's best of each role."""
+    return P.season_profiles(R.season_ratings_from(stored_counts(spark, data_dir)))
+
+
+PLAYER_SEASON_PROFILE_SQL = f"""
+WITH {RATINGS_CTES},
+best AS (SELECT season, role, max(adjusted) AS best FROM season_long GROUP BY 1, 2),
+srel AS (
+  SELECT l.season, l.role, l.player,
+         CASE WHEN b.best = 0 THEN 0 ELSE trunc(100 * l.adjusted / b.best) END::BIGINT AS relative
+  FROM season_long l JOIN best b USING (season, role)
+)
+SELECT season, player,
+       coalesce(max(relative) FILTER (WHERE role = 'batting'), 5)::BIGINT AS batting,
+       coalesce(max(relative) FILTER (WHERE role = 'bowling'), 2)::BIGINT AS bowling,
+       coalesce(max(relative) FILTER (WHERE role = 'fielding'), 5)::BIGINT AS fielding
+FROM srel GROUP BY season, player
+"""
+
+
 def player_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side profiles of every distinct pair of requested players."""
     pairs = Q.profile_pairs(feeds.web_requests(spark, data_dir))

@@ -263,6 +263,27 @@ def all_range_squads(spark: SparkSession, data_dir: str) -> DataFrame:
 ALL_RANGE_SQUADS_SQL = f"WITH {RANGES_CTES} SELECT * FROM squads"
 
 
+def squad_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each range's best eleven were already picked for the range one season shorter."""
+    matches = M.current_matches(feeds.match_feed(spark, data_dir))
+    squads = S.all_range_squads(_candidates(spark, data_dir))
+    return S.squad_stability(squads, M.seasons_present(matches))
+
+
+SQUAD_STABILITY_SQL = f"""
+WITH {RANGES_CTES},
+sized AS (
+  SELECT lo, hi, count(*) AS squad_size,
+         (SELECT max(s.season) FROM seasons s WHERE s.season >= q.lo AND s.season < q.hi) AS prev_hi
+  FROM squads q GROUP BY lo, hi
+)
+SELECT z.lo, z.hi, z.prev_hi, z.squad_size::BIGINT AS squad_size,
+       (SELECT count(*) FROM squads a JOIN squads b ON a.player = b.player
+        WHERE a.lo = z.lo AND a.hi = z.hi AND b.lo = z.lo AND b.hi = z.prev_hi)::BIGINT AS carried
+FROM sized z WHERE z.prev_hi IS NOT NULL
+"""
+
+
 def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greedy best eleven of seasons 2008 to 2016."""
     lo, hi = BEST_SQUAD_RANGE
