@@ -2,9 +2,9 @@
 
 Balls are tagged with their match's season by an equi-join on match id
 (ids of a season are not contiguous, so no id ranges are used). Repeated
-balls are removed by a distinct over every raw column; after a sort-merge
-join on match id the rows are already clustered by match id, so the distinct
-needs no second shuffle. All histograms are single conditional aggregates
+balls are removed by a distinct over every raw column before the join, so
+the one full shuffle of the balls is keyed by the whole row and no single
+match id can crowd a task. All histograms are single conditional aggregates
 with map-side partial aggregation, which also absorbs star players' skew.
 """
 
@@ -39,19 +39,22 @@ def unknown_match_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def clean_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct raw balls of known matches, tagged with season; empty text read as null.
 
-    The balls are hash-partitioned by match id first: the join keeps that
-    partitioning (a broadcast join streams it, a sort-merge join needs it),
-    and the distinct over all columns is then clustered already, so the
-    whole-row comparison runs in every shuffle partition instead of in the
-    few scan tasks of a lightly split file.
+    Repeats are removed first, by a distinct over every raw column. The
+    balls are hash-partitioned on the whole row, so even a match id that
+    held a large share of the rows would spread over all tasks, and the
+    distinct then runs after that one shuffle: repeats are rare, so a
+    map-side partial distinct would only hold every row in memory before
+    the shuffle without shrinking it. The distinct balls then join the match
+    seasons on match id; that join is planned at run time (a broadcast while
+    the match side is small, else a sort-merge join whose skewed partitions
+    adaptive execution can split).
     """
     raw_columns = [f.name for f in DELIVERIES_SCHEMA.fields]
-    spread = deliveries.repartition(F.col("match_id"))
-    distinct = season_deliveries(spread, matches).dropDuplicates(["season", *raw_columns])
+    distinct = deliveries.repartition(*raw_columns).dropDuplicates(raw_columns)
     cols = [
         blank_to_null(c).alias(c) if c in TEXT_FIELDS_WITH_BLANKS else F.col(c) for c in raw_columns
     ]
-    return distinct.select("season", *cols)
+    return season_deliveries(distinct, matches).select("season", *cols)
 
 
 def batting_histogram(balls: DataFrame) -> DataFrame:
