@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.config import AVERAGE_PLAYER, ROLES, ProfileDefaults
@@ -198,3 +198,17 @@ def season_profiles(season_long: DataFrame, defaults: ProfileDefaults = ProfileD
         "player",
         *[F.coalesce(F.col(r), F.lit(getattr(defaults, r)).cast("bigint")).alias(r) for r in ROLES],
     )
+
+
+def season_leaders(season_long: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` players of every season and role by adjusted score, ties broken by name.
+
+    ``row_number() <= top`` over (season, role) lets Spark keep only the
+    first ``top`` rows of each group in every task before the shuffle, so a
+    group never reaches one task with more than ``top`` rows per input task.
+    """
+    order = Window.partitionBy("season", "role").orderBy(F.col("adjusted").desc(), F.col("player").asc())
+    ranked = season_long.select(
+        "season", "role", "player", "adjusted", F.row_number().over(order).cast("int").alias("position")
+    )
+    return ranked.where(F.col("position") <= top).select("season", "role", "position", "player", "adjusted")

@@ -184,6 +184,21 @@ def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 SEASON_RATINGS_SQL = f"WITH {RATINGS_CTES} SELECT season, role, player, score, rate, adjusted FROM season_long"
 
 
+def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best players of every season and role by adjusted score."""
+    return P.season_leaders(R.season_ratings_from(stored_counts(spark, data_dir)))
+
+
+SEASON_LEADERS_SQL = f"""
+WITH {RATINGS_CTES}
+SELECT season, role, position, player, adjusted FROM (
+  SELECT season, role, player, adjusted,
+         CAST(row_number() OVER (PARTITION BY season, role ORDER BY adjusted DESC, player) AS INTEGER) AS position
+  FROM season_long)
+WHERE position <= 10
+"""
+
+
 def career_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting, bowling and fielding ratings of each player over all seasons pooled."""
     return R.career_from(stored_counts(spark, data_dir))
