@@ -1,20 +1,16 @@
 """Session helpers: the shared checkpoint folder and fresh output folders.
 
 Jobs cut lineage with reliable checkpoints and write their stored tables in
-the folder the cluster names in ``spark.checkpoint.dir``. Only when a session
-has none (a laptop or a test) is a private temporary folder set up.
+the folder the cluster names in ``spark.checkpoint.dir``. A session without one
+uses a folder in its SQL warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -24,11 +20,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="crease-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-        log.warning("spark.checkpoint.dir is unset; using the local folder %s", configured)
+    configured = sc.getConf().get(CHECKPOINT_CONF) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
