@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import join_groups, stored, with_row_ids
+from crease.llm.tables import join_groups, key_filter, stored, with_possible, with_row_ids
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 PREFIX_CHARS = 256
-#: Size in bits of the filter that names the surviving groups; 2**23 bits are 1 MB, whatever the input.
-FILTER_BITS = 1 << 23
 
 
 def normalised(text: Column) -> Column:
@@ -23,20 +21,11 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
-def _slot(length: Column, prefix: Column) -> Column:
-    return F.pmod(F.xxhash64(length, prefix), F.lit(FILTER_BITS))
-
-
-def _survivors(docs: DataFrame, text: str) -> DataFrame:
-    """A bitmap of the (length, beginning) pairs that more than one row has: at most FILTER_BITS / 32768 rows.
-
-    Two pairs can share a bit; that only means a whole text hashed for nothing.
-    """
-    norm = docs.select(normalised(F.col(text)).alias("norm"))
-    sizes = norm.select(F.length("norm").alias("length"), F.xxhash64(F.substring("norm", 1, PREFIX_CHARS)).alias("prefix"))
-    repeated = sizes.groupBy("length", "prefix").count().filter("count > 1")
-    slots = repeated.select(_slot(F.col("length"), F.col("prefix")).alias("slot"))
-    return slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
+def _measured(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with _norm, the normalised text, its _length and the hash of its beginning, _prefix."""
+    rows = docs.withColumn("_norm", normalised(F.col(text)))
+    rows = rows.withColumns({"_length": F.length("_norm"), "_prefix": F.xxhash64(F.substring("_norm", 1, PREFIX_CHARS))})
+    return rows.withColumn("_start", F.struct("_length", "_prefix"))
 
 
 def fingerprints(docs: DataFrame, text: str = "text", hash_all: bool = False) -> DataFrame:
@@ -45,16 +34,12 @@ def fingerprints(docs: DataFrame, text: str = "text", hash_all: bool = False) ->
     _shared says that another row may have the same length and beginning. Only then is _full, the SHA-256 of the
     whole normalised text, computed; ``hash_all`` asks for it as a plain digest of every other row too.
     """
-    narrow = docs.withColumns({"_n_chars": F.length(F.coalesce(F.col(text), F.lit(""))), "_norm": normalised(F.col(text))})
-    narrow = narrow.withColumns({"_length": F.length("_norm"), "_prefix": F.xxhash64(F.substring("_norm", 1, PREFIX_CHARS))})
-    narrow = narrow.withColumn("_slot", _slot(F.col("_length"), F.col("_prefix")))
-    narrow = narrow.withColumns({"_bucket": F.expr("bitmap_bucket_number(_slot)"), "_bit": F.expr("cast(bitmap_bit_position(_slot) as int)")})
-    marked = narrow.join(F.broadcast(_survivors(docs, text)), F.col("_bucket") == F.col("bucket"), "left")
-    byte = F.conv(F.hex(F.expr("substring(bits, _bit div 8 + 1, 1)")), 16, 10).cast("int")
-    marked = marked.withColumn("_byte", F.coalesce(byte, F.lit(0))).withColumn("_shared", F.expr("shiftright(_byte, _bit % 8) & 1 = 1"))
+    repeated = _measured(docs.select(text), text).groupBy("_length", "_prefix").count().filter("count > 1")
+    survivors = key_filter(repeated.select(F.struct("_length", "_prefix").alias("_start")), "_start")
+    rows = _measured(docs.withColumn("_n_chars", F.length(F.coalesce(F.col(text), F.lit("")))), text)
+    marked = with_possible(rows, survivors, "_start", "_shared")
     digest = F.sha2("_norm", 256)
-    marked = marked.withColumn("_full", digest if hash_all else F.when(F.col("_shared"), digest))
-    return marked.drop(text, "_norm", "_slot", "_bucket", "_bit", "bucket", "bits", "_byte")
+    return marked.withColumn("_full", digest if hash_all else F.when(F.col("_shared"), digest)).drop(text, "_norm", "_start")
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", hash_all: bool = False) -> DataFrame:

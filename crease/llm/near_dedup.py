@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.components import components
-from crease.llm.tables import join_groups, stored, with_row_ids
+from crease.llm.tables import join_groups, key_filter, stored, with_possible, with_row_ids
 from crease.llm.words import mix, shingle_hashes, text_slices, word_bounds, word_hashes
 
 WORDS = 5
@@ -139,7 +139,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     hubs = keys.groupBy("band", "key").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = stored(join_groups(keys, hubs, ["band", "key"], F.col("row")).filter("hub is not null").select("hub", "row").distinct(), "candidates")
     involved = members.select("row").distinct()
-    sets = numbered.join(involved, "row", "left_semi").select("row", "text").mapInArrow(_with_sets, "row long, shingles binary")
+    texts = with_possible(numbered.select("row", "text"), key_filter(involved, "row"), "row", "asked").filter("asked")
+    sets = texts.select("row", "text").mapInArrow(_with_sets, "row long, shingles binary").join(involved, "row", "left_semi")
     sets = stored(sets.join(profiles.select("row", "signature"), "row"), "candidate-sets")
 
     links = _group_links(members, sets, percent)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from crease.llm.tables import stored
 
 #: Words that a worker remembers: the first that it meets, as frequent words come early.
-REMEMBERED = 800_000
-ROWS_AT_ONCE = 256
+REMEMBERED = 1_500_000
+ROWS_AT_ONCE = 1024
 BYTES_AT_ONCE = 4 << 20
 
 #: White space as the tokenizer's pattern has it: what the first string and the second name.

@@ -9,6 +9,8 @@ from crease.session import fresh_dir
 
 #: Parts into which the rows of one key are dealt before they meet the row of their group.
 SALTS = 32
+#: Size of a filter of keys in bits: 1 MB, whatever the input.
+FILTER_BITS = 1 << 23
 
 
 def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
@@ -38,6 +40,29 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def key_filter(keys: DataFrame, key: str) -> DataFrame:
+    """A bitmap of the values in column ``key``: 1 MB at most, however many there are, so it can always be broadcast."""
+    slots = keys.select(_slot(F.col(key)).alias("slot"))
+    return slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("_bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("_bits"))
+
+
+def with_possible(rows: DataFrame, found: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: false if ``key`` is surely not among those of a ``key_filter``, without a shuffle of rows.
+
+    Two keys can share a bit, and more do the more keys there are: true means that a look is worthwhile.
+    """
+    slot = _slot(F.col(key))
+    placed = rows.withColumn("_slot", slot).withColumns({"_bucket": F.expr("bitmap_bucket_number(_slot)"), "_bit": F.expr("cast(bitmap_bit_position(_slot) as int)")})
+    marked = placed.join(F.broadcast(found), "_bucket", "left")
+    byte = F.conv(F.hex(F.expr("substring(_bits, _bit div 8 + 1, 1)")), 16, 10).cast("int")
+    marked = marked.withColumn("_byte", F.coalesce(byte, F.lit(0))).withColumn(name, F.expr("shiftright(_byte, _bit % 8) & 1 = 1"))
+    return marked.drop("_slot", "_bucket", "_bit", "_bits", "_byte")
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread_by: Column) -> DataFrame:
     """Left-join one row per group to ``rows``, with each group's rows dealt over many tasks.
 
