@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from crease.llm.tables import stored
 
 #: Words that a worker remembers: the first that it meets, as frequent words come early.
-REMEMBERED = 1_500_000
-ROWS_AT_ONCE = 1024
+REMEMBERED = 800_000
+ROWS_AT_ONCE = 256
 BYTES_AT_ONCE = 4 << 20
 
 #: White space as the tokenizer's pattern has it: what the first string and the second name.
@@ -41,6 +41,17 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class Known(dict):
+    """Ids by word, which notes the words that it was asked for in vain."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.missing: set[str] = set()
+
+    def __missing__(self, word: str) -> None:
+        self.missing.add(word)
+
+
 class Encoder:
     """Texts to ids, as native unsigned integers of 16 or 32 bits in a byte string."""
 
@@ -56,8 +67,7 @@ class Encoder:
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a blank
         #: ids of a beginning of a text, and of what follows it: a word after a blank, or a line's first word with its break
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.first, self.later = Known(), Known()
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
@@ -83,8 +93,9 @@ class Encoder:
         raw, width = ids.tobytes(), ids.itemsize
         return [raw[width * a : width * b] for a, b in zip(bounds, bounds[1:])]
 
-    def _ids(self, known: dict[str, bytes], missing: set[str], blank: str) -> dict[str, bytes]:
-        """Ids of words not known yet, which are remembered while there is room."""
+    def _learned(self, known: Known, blank: str) -> dict[str, bytes]:
+        """Ids of the words just missed, which are remembered while there is room."""
+        missing, known.missing = known.missing, set()
         odd = [w for w in missing if not blank or not w or w[0].isspace()]
         plain = list(missing.difference(odd))
         found = dict(zip(odd, self._encode_each([w if w[:1] == "\n" else blank + w for w in odd])))
@@ -95,28 +106,18 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        cut, heads, tails = [], set(), set()
+        cut = []
+        first, later = self.first.__getitem__, self.later.__getitem__
         for text in texts:
             if (any(x in text for x in _HINTS) or not text.isascii() and any(x in text for x in _WIDE_HINTS)) and _TOGETHER.search(text):
                 head, tail = _PIECES.findall(text), []
             else:
                 head, *tail = text.replace("\n", " \n").split(" ")
                 head = [head]
-            start, rest = list(map(self.first.get, head)), list(map(self.later.get, tail))
-            if None in start:
-                heads.update(w for w, x in zip(head, start) if x is None)
-            if None in rest:
-                tails.update(w for w, x in zip(tail, rest) if x is None)
-            cut.append((head, tail, start, rest))
-        first, later = self._ids(self.first, heads, ""), self._ids(self.later, tails, " ")
-        found = []
-        for head, tail, start, rest in cut:
-            if None in start:
-                start = [first[w] if x is None else x for w, x in zip(head, start)]
-            if None in rest:
-                rest = [later[w] if x is None else x for w, x in zip(tail, rest)]
-            found.append(b"".join(start) + b"".join(rest))
-        return found
+            cut.append((head, tail, list(map(first, head)), list(map(later, tail))))
+        heads, tails = self._learned(self.first, ""), self._learned(self.later, " ")
+        full = lambda words, ids, new: [new[w] if x is None else x for w, x in zip(words, ids)] if new and None in ids else ids
+        return [b"".join(full(head, start, heads)) + b"".join(full(tail, rest, tails)) for head, tail, start, rest in cut]
 
 
 def id_code(vocabulary: int) -> str:
