@@ -19,7 +19,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,12 @@ BALL_COLUMNS = (
 
 
 def read_match_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MATCH_COLUMNS)
+    """The stored matches, one row per id.
+
+    A correction can move a match to another season. When that empties the old
+    season, its partition keeps the outdated row, which is passed over here.
+    """
+    return latest_messages_typed(spark.read.parquet(path).select(*MATCH_COLUMNS))
 
 
 def ingest_match_feed(feed: DataFrame, out_dir: str) -> DataFrame:
@@ -150,14 +155,15 @@ def load_in_batches(
     partition_by: str,
     max_batches: int | None = None,
 ) -> int:
-    """Load batches in order; each is written as whole partitions, then logged.
+    """Load batches in order, each into partitions of its own, and log them.
 
     A batch already in the log is skipped. A stop after a batch's data was
     written but before it was logged reruns that batch, and the dynamic
     partition overwrite replaces what it wrote, so the table never holds a
-    ball twice and no batch is skipped. ``max_batches`` bounds how many
-    batches this call loads (a scheduled job's slice). Returns the number
-    loaded.
+    ball twice and no batch is skipped. Batches may share values of
+    ``partition_by``, as late balls of a season do: column ``load_batch`` of
+    the table keeps them apart. ``max_batches`` bounds how many batches this
+    call loads (a scheduled job's slice). Returns the number loaded.
     """
     loaded = 0
     done: set[str] | None = None
@@ -170,11 +176,11 @@ def load_in_batches(
             done = committed_batches(spark, log_path)
         if key in done:
             continue
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            partition_by
-        ).parquet(table_path)
-        rows = spark.read.parquet(table_path).where(F.col(partition_by).cast("string") == key).count()
-        entry = spark.createDataFrame([(key, rows)], "batch string, rows bigint").withColumn(
+        written = Observation()
+        counted = frame.withColumn("load_batch", F.lit(key)).observe(written, F.count(F.lit(1)).alias("rows"))
+        target = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        target.partitionBy("load_batch", partition_by).parquet(table_path)
+        entry = spark.createDataFrame([(key, written.get["rows"])], "batch string, rows bigint").withColumn(
             "committed_at", F.current_timestamp()
         )
         entry.coalesce(1).write.mode("append").json(log_path)

@@ -82,10 +82,37 @@ def test_batches_resume_without_repeats_or_gaps(spark):
     batches = [(str(s), batch(s)) for s in (2001, 2002, 2003)]
     assert ingest.load_in_batches(batches, f"{root}/t", f"{root}/log", "season", max_batches=1) == 1
     # A stop after writing a batch's data but before logging it: the batch is written again on resume.
-    data.where(F.col("season") == 2002).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("season").parquet(f"{root}/t")
+    data.where(F.col("season") == 2002).withColumn("load_batch", F.lit("2002")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch", "season").parquet(f"{root}/t")
     assert ingest.load_in_batches(batches, f"{root}/t", f"{root}/log", "season") == 2
     assert ingest.load_in_batches(batches, f"{root}/t", f"{root}/log", "season") == 0
     stored = spark.read.parquet(f"{root}/t")
     assert sorted((r["season"], r["x"]) for r in stored.collect()) == sorted((r["season"], r["x"]) for r in data.collect())
     assert os.path.isdir(f"{root}/log")
+
+
+def test_batches_of_one_season_are_all_kept(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    batch = lambda *rows: lambda: spark.createDataFrame(list(rows), "season int, x int")
+    first = [("monday", batch((2020, 1))), ("tuesday", batch((2020, 2), (2021, 3)))]
+    assert ingest.load_in_batches(first, f"{root}/t", f"{root}/log", "season") == 2
+    late = [*first, ("late", batch((2020, 4)))]
+    assert ingest.load_in_batches(late, f"{root}/t", f"{root}/log", "season") == 1
+    assert sorted(r["x"] for r in spark.read.parquet(f"{root}/t").collect()) == [1, 2, 3, 4]
+
+
+def test_a_match_that_changes_season_is_stored_once(spark):
+    root = tempfile.mkdtemp(prefix="merge-")
+    at = datetime.datetime(2021, 5, 1)
+    row = lambda season, day: {
+        "id": 1, "season": season, "city": None, "date": f"{season}-05-01", "team1": "A", "team2": "B", "toss_winner": "A", "toss_decision": "bat",
+        "result": "normal", "dl_applied": 0, "winner": "A", "win_by_runs": 1, "win_by_wickets": 0, "player_of_match": "P", "venue": "V",
+        "umpire1": None, "umpire2": None, "umpire3": None, "received_at": at + datetime.timedelta(days=day),
+    }
+    schema = (
+        "id long, season int, city string, date string, team1 string, team2 string, toss_winner string, toss_decision string, result string, dl_applied int, "
+        "winner string, win_by_runs int, win_by_wickets int, player_of_match string, venue string, umpire1 string, umpire2 string, umpire3 string, received_at timestamp"
+    )
+    ingest.ingest_match_feed(spark.createDataFrame([row(2020, 0)], schema), root)
+    merged = ingest.merge_matches(f"{root}/matches", spark.createDataFrame([row(2021, 1)], schema))
+    assert [(r["id"], r["season"]) for r in merged.collect()] == [(1, 2021)]

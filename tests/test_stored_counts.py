@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of
+from comparisons import rows_of
 from crease.operators import ratings as R
 from crease.plans import career, players
 
