@@ -33,7 +33,7 @@ FREQUENT = 400_000
 BURN_IN, SAMPLES = 3, 4
 STRENGTH = 1.0
 #: Distinct words that a task counts before it hands them on.
-COUNTED = 1_000_000
+COUNTED = 500_000
 #: The end of a text as a word: white space can't be part of any other.
 END = b"\n"
 ADDED = 0.1
@@ -134,7 +134,7 @@ def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each of a task's most common words is the next common word after another, or its first."""
     for batch in batches:
-        for _, raw, rows in text_slices(batch.column(0), 8 << 20):
+        for _, raw, rows in text_slices(batch.column(0)):
             begin, end, bounds = word_bounds(raw, rows)
             hashes = word_hashes(raw, begin, end).view(np.int64)
             unique, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
