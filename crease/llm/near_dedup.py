@@ -89,6 +89,8 @@ def _linked(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     n = len(group)
     sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
     sizes = np.array([len(s) for s in sets])
+    places = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    held = np.zeros(sizes.sum(), dtype=bool)  # the shingles of the document in hand
     signature = np.stack(group["signature"].to_list()).astype(np.int64).view(np.uint64)
     label, side, rows = group["known"].to_numpy().copy(), group["side"].to_numpy(), group["row"].to_numpy()
     least = percent / 100
@@ -103,15 +105,15 @@ def _linked(group: pd.DataFrame, percent: int) -> pd.DataFrame:
             guess = estimated(signature[i], signature[later])
             order = np.argsort(-guess, kind="stable")
             later = later[order][guess[order] >= floor]
+        held[places[i]] = True
         for j in later.tolist():
             if label[j] == label[i]:
                 continue
-            own = sets[j]
-            at = np.searchsorted(sets[i], own)
-            both = int((sets[i][np.minimum(at, sizes[i] - 1)] == own).sum())
+            both = int(np.count_nonzero(held[places[j]]))
             if 100 * both >= percent * (sizes[i] + sizes[j] - both):
                 found.append((rows[i], rows[j]))
                 label[label == label[j]] = label[i]
+        held[places[i]] = False
     return pd.DataFrame(found, columns=["a", "b"])
 
 
