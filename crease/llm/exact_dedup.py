@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import join_groups, key_filter, stored, with_possible, with_row_ids
+from crease.llm.tables import join_groups, key_filter, stored, with_possible, with_row_keys, without_rows
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 PREFIX_CHARS = 256
@@ -67,10 +67,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
 
 def without_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that stay when of each group of equal texts only one does; same columns."""
-    rows, row = with_row_ids(docs, "numbered")
-    narrow = rows.select(F.struct(F.col(id_col).isNull(), id_col, row).alias("key"), F.col(text).alias("body"))
-    groups = duplicate_groups(narrow, "key", "body")
-    return rows.join(groups.filter("kept").select(F.col(f"key.{row}").alias(row)), row, "left_semi").drop(row)
+    rows, key = with_row_keys(docs, id_col)
+    groups = duplicate_groups(rows.select(F.col(key).alias("key"), F.col(text).alias("body")), "key", "body")
+    return without_rows(rows, groups.filter("not kept").select("key"), key)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crease.llm.tables import free_name, stored, with_row_ids
+from crease.llm.tables import free_name, stored, with_row_keys, without_rows
 
 #: Parts into which a source's documents are dealt by their random order; only one part of each source is ever sorted.
 PARTS = 4096
@@ -116,10 +116,10 @@ def n_words(text: Column) -> Column:
 
 def mixed(docs: DataFrame, budget_share: float, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that a mix by the standard weights takes when no source is passed over twice; same columns."""
-    rows, row = with_row_ids(docs, "numbered")
-    counted = with_domain(rows.select(F.struct(row, id_col).alias("key"), "lang", "source", n_words(F.col(text)).alias("n_tokens")))
-    taken = mix(counted, "n_tokens", TREE, WEIGHTS, budget_share, id_col="key").filter("copies > 0")
-    return rows.join(taken.select(F.col(f"key.{row}").alias(row)), row, "left_semi").drop(row)
+    rows, key = with_row_keys(docs, id_col)
+    counted = with_domain(rows.select(F.col(key).alias("key"), "lang", "source", n_words(F.col(text)).alias("n_tokens")))
+    left = mix(counted, "n_tokens", TREE, WEIGHTS, budget_share, id_col="key").filter("copies = 0")
+    return without_rows(rows, left.select("key"), key)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

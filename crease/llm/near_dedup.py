@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.components import components
-from crease.llm.tables import join_groups, key_filter, stored, with_possible, with_row_ids
+from crease.llm.tables import join_groups, key_filter, stored, with_possible, with_row_ids, with_row_keys, without_rows
 from crease.llm.words import mix, shingle_hashes, text_slices, word_bounds, word_hashes
 
 WORDS = 5
@@ -193,9 +193,9 @@ def _group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay when one document of each component does; same columns."""
-    rows, row = with_row_ids(docs, "numbered")
-    found = near_duplicates(rows.select(F.struct(F.col(id_col).isNull(), id_col, row).alias("key"), F.col(text).alias("body")), percent, "key", "body")
-    return rows.join(found.filter("kept").select(F.col(f"key.{row}").alias(row)), row, "left_semi").drop(row)
+    rows, key = with_row_keys(docs, id_col)
+    found = near_duplicates(rows.select(F.col(key).alias("key"), F.col(text).alias("body")), percent, "key", "body")
+    return without_rows(rows, found.filter("not kept").select("key"), key)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import free_name, stored
+from crease.llm.tables import free_name, stored, with_row_keys, without_rows
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 WINDOW = 8
@@ -206,10 +206,12 @@ def _pruned(rows: DataFrame, rule: Rule, min_precision: float, min_covered: int)
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass the fixed limits and the learned rules; same columns."""
-    clear = {c: free_name(docs, f"own_{c}") for c in docs.columns if c in STATISTICS}
-    rows = stored(with_statistics(docs.withColumnsRenamed(clear), text), "with-statistics")
-    kept = rows.filter(~F.col("base_failed") & verdict(learn_rules(rows, labels, id_col)))
-    return kept.drop(*STATISTICS).withColumnsRenamed({v: k for k, v in clear.items()})
+    rows, key = with_row_keys(docs, id_col)
+    facts = with_statistics(rows.select(F.col(key).alias("key"), F.col(id_col).alias("id"), F.col(text).alias("body")), "body")
+    facts = stored(facts.drop("body"), "text-statistics")
+    marks = labels.select(F.col(id_col).alias("id"), "quality")
+    kept = ~F.col("base_failed") & verdict(learn_rules(facts, marks, "id"))
+    return without_rows(rows, facts.filter(~kept).select("key"), key)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,33 @@ def with_row_ids(docs: DataFrame, name: str = "rows") -> tuple[DataFrame, str]:
     return stored(docs.withColumn(column, F.monotonically_increasing_id()), name), column
 
 
+def with_row_keys(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells its rows apart, and that column's name. Keys sort by id, null ids last.
+
+    A unique id is its row's key, so the table need not be copied. Only rows whose id is null or (perhaps) repeated
+    are stored with a number each. ``docs`` is read several times and must give the same rows each time.
+    """
+    key, odd = free_name(docs, "key"), free_name(docs, "odd")
+    repeated = docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1 or id is null")
+    marked = with_possible(docs, stored(key_filter(repeated, "id"), "repeated-ids"), id_col, odd)
+    of = lambda number: F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), number.cast("long").alias("number"))
+    plain = marked.filter(~F.col(odd)).withColumn(key, of(F.lit(-1)))
+    numbered = stored(marked.filter(odd).withColumn(key, of(F.monotonically_increasing_id())), "repeated-rows")
+    return plain.unionByName(numbered).drop(odd), key
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``rows`` but for those whose ``key``, unique in ``rows``, is in the first column of ``dropped``; without that key.
+
+    Most rows that stay are told by a bitmap and never shuffled; only the others meet ``dropped`` itself.
+    """
+    asked = free_name(rows, "asked")
+    dropped = stored(dropped.toDF(key), "dropped")
+    marked = with_possible(rows, stored(key_filter(dropped, key), "dropped-filter"), key, asked)
+    unsure = marked.filter(asked).join(dropped, key, "left_anti")
+    return marked.filter(~F.col(asked)).unionByName(unsure).drop(asked, key)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
@@ -51,12 +78,12 @@ def with_possible(rows: DataFrame, found: DataFrame, key: str, name: str) -> Dat
 
     Two keys can share a bit, and more do the more keys there are: true means that a look is worthwhile.
     """
-    slot = _slot(F.col(key))
-    placed = rows.withColumn("_slot", slot).withColumns({"_bucket": F.expr("bitmap_bucket_number(_slot)"), "_bit": F.expr("cast(bitmap_bit_position(_slot) as int)")})
-    marked = placed.join(F.broadcast(found), "_bucket", "left")
-    byte = F.conv(F.hex(F.expr("substring(_bits, _bit div 8 + 1, 1)")), 16, 10).cast("int")
-    marked = marked.withColumn("_byte", F.coalesce(byte, F.lit(0))).withColumn(name, F.expr("shiftright(_byte, _bit % 8) & 1 = 1"))
-    return marked.drop("_slot", "_bucket", "_bit", "_bits", "_byte")
+    slot, bucket, bit, bits, byte = own = [free_name(rows, c) for c in ("_slot", "_bucket", "_bit", "_bits", "_byte")]
+    placed = rows.withColumn(slot, _slot(F.col(key))).withColumns({bucket: F.bitmap_bucket_number(slot), bit: F.bitmap_bit_position(slot).cast("int")})
+    marked = placed.join(F.broadcast(found.toDF(bucket, bits)), bucket, "left")
+    value = F.conv(F.hex(F.expr(f"substring({bits}, {bit} div 8 + 1, 1)")), 16, 10).cast("int")
+    marked = marked.withColumn(byte, F.coalesce(value, F.lit(0))).withColumn(name, F.expr(f"shiftright({byte}, {bit} % 8) & 1 = 1"))
+    return marked.drop(*own)
 
 
 def _slot(key: Column) -> Column:
