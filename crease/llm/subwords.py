@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from crease.llm.tables import stored
 
 #: Words that a worker remembers: the first that it meets, as frequent words come early.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 ROWS_AT_ONCE = 256
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
+#: New words encoded in one go; the tokenizer holds some hundred bytes for each of their ids meanwhile.
+WORDS_AT_ONCE = 20_000
 
 #: White space as the tokenizer's pattern has it: what the first string and the second name.
 _NARROW, _WIDE = "\t-\r ", "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -99,7 +101,9 @@ class Encoder:
         odd = [w for w in missing if not blank or not w or w[0].isspace()]
         plain = list(missing.difference(odd))
         found = dict(zip(odd, self._encode_each([w if w[:1] == "\n" else blank + w for w in odd])))
-        found.update(zip(plain, self._encode_words(plain)))
+        for k in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[k : k + WORDS_AT_ONCE]
+            found.update(zip(some, self._encode_words(some)))
         if len(known) < REMEMBERED:
             known.update(found)
         return found
@@ -131,12 +135,12 @@ def vocabulary_size(tokenizer: str) -> int:
     return Tokenizer.from_file(tokenizer).get_vocab_size()
 
 
-def _runs(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Texts in runs of bounded size, with the place of their first."""
+def _runs(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Texts in runs of bounded size, with the place of their first; only one run at a time is held as strings."""
     run: list[str] = []
     size = start = 0
-    for k, text in enumerate(texts):
-        run.append(text or "")
+    for k in range(len(texts)):
+        run.append(texts[k].as_py() or "")
         size += len(run[-1])
         if len(run) >= ROWS_AT_ONCE or size >= BYTES_AT_ONCE:
             yield start, run
@@ -160,7 +164,7 @@ def token_table(docs: DataFrame, id_col: str, text: str, end_id: int, tokenizer:
         end, width = array(encoder.code, [end_id]).tobytes(), array(encoder.code).itemsize
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start, run in _runs(batch.column(1).to_pylist()):
+            for start, run in _runs(batch.column(1)):
                 ids = [x + end for x in encoder.encode(run)]
                 counts = [len(x) // width for x in ids]
                 places = []

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once; the arrays over it take some 40 bytes a byte of text.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 SPACES = (9, 10, 11, 12, 13, 32)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
