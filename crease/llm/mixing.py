@@ -76,8 +76,9 @@ def mix(
     The budget is ``budget_share`` of all tokens, and no source is passed over more than ``max_epochs`` times.
     The documents of a source are taken in a random order until its share is reached; the one that crosses the
     line is the last. Null ids, and null levels, which form branches of their own, are handled as any other.
-    Documents without tokens (null or 0) come with the others of their place in the order. Rows that are equal
-    in id and tokens have one place in the order, so their number in a part is what decides between them.
+    The order follows from the seed and the ids, however the table is stored; only rows with a null id, or equal in
+    id and tokens, are told apart by where they lie in it. Documents without tokens (null or 0) come with the others
+    of their place in the order.
     The driver sees one row per source, never per document.
     """
     path = _path(levels, len(levels)).alias("leaf")
@@ -91,7 +92,7 @@ def mix(
 
     # every pass has an order of its own, and only the last, partial one needs it
     placed = own.join(F.broadcast(shares), "leaf").withColumn("row", F.monotonically_increasing_id())
-    placed = placed.withColumn("place", F.xxhash64(F.lit(seed), "full", "id", "size", "row"))
+    placed = placed.withColumn("place", F.xxhash64(F.lit(seed), "full", "id", "size", F.when(F.col("id").isNull(), F.col("row"))))
     placed = stored(placed.withColumn("part", F.pmod("place", F.lit(PARTS)).cast("int")).drop("id"), "placed")
     parts = placed.groupBy("leaf", "part").agg(F.sum("size").alias("in_part"))
     earlier = Window.partitionBy("leaf").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
