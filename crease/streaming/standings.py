@@ -1,108 +1,62 @@
 """Live season standings from a stream of match messages.
 
-Each match id keeps one piece of state: the latest message seen (arrival
-time, season, winner). When a later message arrives, the operator emits
-win deltas: -1 for the winner it withdraws and +1 for the new winner. The
-deltas go to a file sink, whose commit log and the query checkpoint make
-every micro-batch count exactly once across restarts; standings are the sum
-of the deltas per (season, team). There is no watermark, so a late
-correction of an old season still updates it.
+The stream's state is one row per match id: season and winner of the message
+received last. Every micro-batch appends the matches that it changed to a
+table of results. A match counts once in the standings, with its latest
+result, so a batch that is written twice after a restart changes nothing.
+There is no watermark: a late correction of an old season still counts.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.operators.ranking import with_positions
 from crease.sources.feeds import MATCH_FEED_SCHEMA
 
-STATE_SCHEMA = "received_at timestamp, season int, winner string"
-DELTA_SCHEMA = "season int, team string, delta int"
-
-
-def _winner(value) -> str | None:
-    if value is None or (isinstance(value, float) and pd.isna(value)) or value == "":
-        return None
-    return str(value)
-
-
-def track_latest(key: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per match id: keep the latest message and emit the win changes it causes."""
-    batch = pd.concat(list(messages), ignore_index=True)
-    newest = batch.sort_values("received_at", kind="stable").iloc[-1]
-    arrived = pd.Timestamp(newest["received_at"]).to_pydatetime()
-    rows = []
-    if state.exists:
-        seen_at, seen_season, seen_winner = state.get
-        if arrived <= seen_at:
-            return
-        if seen_winner is not None:
-            rows.append((int(seen_season), seen_winner, -1))
-    winner = _winner(newest["winner"])
-    if winner is not None:
-        rows.append((int(newest["season"]), winner, 1))
-    state.update((arrived, int(newest["season"]), winner))
-    if rows:
-        yield pd.DataFrame(rows, columns=["season", "team", "delta"])
+RESULT_SCHEMA = "id bigint, received_at timestamp, season int, winner string"
 
 
-# The state function runs in Python workers; shipping this module by value
-# means the workers need only pyspark and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def latest_results(messages: DataFrame) -> DataFrame:
+    """Season and winner of each match id by the message received last; works on streams and tables."""
+    last = F.max_by(F.struct("season", "winner"), "received_at")
+    found = messages.groupBy("id").agg(F.max("received_at").alias("received_at"), last.alias("last"))
+    return found.select("id", "received_at", "last.season", "last.winner")
 
 
-def win_deltas(messages: DataFrame) -> DataFrame:
-    """Streaming win deltas from streaming match messages (id, received_at, season, winner)."""
-    return (
-        messages.select("id", "received_at", "season", "winner")
-        .groupBy("id")
-        .applyInPandasWithState(track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def read_message_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Match messages arriving as Parquet files in ``source_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(MATCH_FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Match messages arriving as Parquet files in ``source_dir``; a micro-batch takes all new files, or at most so many."""
+    reader = spark.readStream.schema(MATCH_FEED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def start_live_standings(
-    spark: SparkSession, source_dir: str, deltas_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, results_dir: str, checkpoint: str, available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that turns new messages into stored win deltas.
+    """Start the stream that turns new messages into stored results.
 
     With ``available_now`` the query processes what has arrived and stops;
     rerunning it later resumes from ``checkpoint``.
     """
-    writer = (
-        win_deltas(read_message_stream(spark, source_dir))
-        .writeStream.format("parquet")
-        .option("path", deltas_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def store(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("append").parquet(results_dir)
+
+    results = latest_results(read_message_stream(spark, source_dir, files_per_batch))
+    writer = results.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def standings_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """Current standings: summed win deltas per (season, team), ranked within the season."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_dir)
-    wins = (
-        deltas.groupBy("season", "team")
-        .agg(F.sum("delta").cast("bigint").alias("wins"))
-        .where(F.col("wins") > 0)
-    )
+def live_standings(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Current standings: matches won per (season, team), ranked within the season."""
+    results = latest_results(spark.read.schema(RESULT_SCHEMA).parquet(results_dir))
+    won = results.where(F.col("winner") != "")
+    wins = won.groupBy("season", F.col("winner").alias("team")).agg(F.count(F.lit(1)).alias("wins"))
     ranked = with_positions(wins, ["season"], [F.col("wins").desc(), F.col("team").asc()])
     return ranked.select("season", "team", "wins", "position")
