@@ -24,7 +24,7 @@ def role_best(career: DataFrame, score: str = "raw") -> DataFrame:
 
 def relative_ratings(career: DataFrame) -> DataFrame:
     """trunc(100 * raw / best of the role) for every career row; 0 when best is 0."""
-    scored = career.join(role_best(career), "role")
+    scored = career.join(F.broadcast(role_best(career)), "role")  # a row per role
     return scored.select("role", "player", "raw", truncated_ratio("raw", "best").alias("relative"))
 
 
@@ -187,7 +187,7 @@ def season_profiles(season_long: DataFrame, defaults: ProfileDefaults = ProfileD
     back to the ratings is small on one side.
     """
     best = season_long.groupBy("season", "role").agg(F.max("adjusted").alias("best"))
-    relative = season_long.join(best, ["season", "role"]).select(
+    relative = season_long.join(F.broadcast(best), ["season", "role"]).select(
         "season", "role", "player", truncated_ratio("adjusted", "best").alias("relative")
     )
     wide = relative.groupBy("season", "player").agg(

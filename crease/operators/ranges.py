@@ -34,10 +34,6 @@ def facts_from_season_table(table: DataFrame) -> DataFrame:
     return table.select("player", "season", "role", F.col("adjusted").alias("score"), *HIST_FIELDS)
 
 
-def season_facts(balls: DataFrame) -> DataFrame:
-    return facts_from_season_table(R.season_table(balls))
-
-
 def player_timelines(facts: DataFrame) -> DataFrame:
     """One row per player with an array of season entries for each role."""
     entry = F.struct("season", "score", *HIST_FIELDS)
@@ -136,15 +132,20 @@ def cumulative_wide(timelines: DataFrame, first: int, last: int) -> DataFrame:
     return ranked.select("role", "player", "position", *[f"s{y}" for y in years])
 
 
-def range_frame(timelines: DataFrame, seasons: DataFrame, rules: RangeRules = RangeRules()) -> DataFrame:
-    """One row per (lo, hi, player): role range scores, pooled histograms and rates.
+def range_frame(
+    timelines: DataFrame, seasons: DataFrame, rules: RangeRules = RangeRules(), only: tuple[int, int] | None = None
+) -> DataFrame:
+    """One row per (lo, hi, player): role range scores, pooled histograms and rates; of one range if ``only`` names it.
 
     Columns: lo, hi, player; for each role ``<role>_career`` (the player has a
     career row in the role), ``<role>_score`` (range score, 0 without a row)
     and ``<role>_seasons`` (seasons with a row inside the range); pooled
     ``bat_r*`` and ``bowl_r*`` histograms, ``strike_rate`` and ``economy``.
     """
-    t = with_seasons(timelines, seasons).withColumn("r", F.explode(season_ranges(F.col("seasons"))))
+    asked = season_ranges(F.col("seasons"))
+    if only:
+        asked = F.filter(asked, lambda r: (r["lo"] == min(only)) & (r["hi"] == max(only)))
+    t = with_seasons(timelines, seasons).withColumn("r", F.explode(asked))
     lo, hi = F.col("r.lo"), F.col("r.hi")
     spans = t.select(
         "player",
@@ -185,8 +186,8 @@ def range_ratings(frame: DataFrame) -> DataFrame:
 
 
 def range_best(frame: DataFrame) -> DataFrame:
-    """Highest range score of each role per range (one row per range)."""
-    return frame.groupBy("lo", "hi").agg(*[F.max(f"{r}_score").alias(f"{r}_best") for r in ROLES])
+    """Highest range score of each role per range, broadcast: a league has few ranges however many players it has."""
+    return F.broadcast(frame.groupBy("lo", "hi").agg(*[F.max(f"{r}_score").alias(f"{r}_best") for r in ROLES]))
 
 
 def merge_roles(frame: DataFrame) -> DataFrame:

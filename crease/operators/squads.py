@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.config import SquadRules
+from crease.config import SquadRules, Stage
 
 CANDIDATE_VALUES = (
     "batting",
@@ -33,13 +33,30 @@ CANDIDATE_VALUES = (
 ALTERNATIVES = 3
 
 
+# Ends the name of an ordering that puts the lowest values first.
+ASCENDING = " ascending"
+
+
+def _ordering(stage: Stage) -> str:
+    """The ordering whose first candidates a stage chooses from."""
+    if stage.pool != "all":
+        return stage.pool
+    return stage.order_by + ASCENDING if stage.ascending else stage.order_by
+
+
+def _ordered_value(ordering: str) -> Column:
+    """What the candidates of an ordering are ranked by, highest first."""
+    value = F.col(ordering.removesuffix(ASCENDING)).cast("double")
+    return -value if ordering.endswith(ASCENDING) else value
+
+
 def _list_sizes(rules: SquadRules) -> dict[str, int]:
     """How many ranked candidates each ordering must keep so every stage can fill."""
     sizes: dict[str, int] = {}
     taken = 0
     for stage in rules.stages:
         if stage.pool == "all":
-            sizes[stage.order_by] = max(sizes.get(stage.order_by, 0), taken + stage.take)
+            sizes[_ordering(stage)] = max(sizes.get(_ordering(stage), 0), taken + stage.take)
         else:
             sizes[stage.pool] = rules.pool_size
         taken += stage.take
@@ -53,7 +70,7 @@ def ranked_lists(candidates: DataFrame, rules: SquadRules = SquadRules()) -> Dat
     sizes = _list_sizes(rules)
     cand = F.struct("player", *CANDIDATE_VALUES)
     per_criterion = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("criterion"), F.col(c).cast("double").alias("value")) for c in sizes])
+        F.array(*[F.struct(F.lit(c).alias("criterion"), _ordered_value(c).alias("value")) for c in sizes])
     )
     long = candidates.select("lo", "hi", cand.alias("cand"), per_criterion.alias("k"))
     w = Window.partitionBy("lo", "hi", "k.criterion").orderBy(F.col("k.value").desc(), F.col("cand.player").asc())
@@ -100,9 +117,8 @@ def stage_pools(lists: Column, rules: SquadRules = SquadRules()) -> list[Column]
     """Each stage's pool in the stage's own order (independent of earlier picks)."""
     pools = []
     for stage in rules.stages:
-        source = stage.order_by if stage.pool == "all" else stage.pool
-        pool = _list_of(lists, source)
-        if not (stage.order_by == source and not stage.ascending):
+        pool = _list_of(lists, _ordering(stage))
+        if stage.pool != "all" and (stage.order_by != stage.pool or stage.ascending):
             pool = _sorted(pool, stage.order_by, stage.ascending)
         pools.append(pool)
     return pools

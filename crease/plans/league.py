@@ -299,8 +299,3 @@ v AS (
 SELECT attribute, CAST(row_number() OVER (PARTITION BY attribute ORDER BY n, value) AS INTEGER) AS position, value
 FROM v
 """
-
-
-def entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standings of every season (the flagship analysis)."""
-    return standings(spark, data_dir).orderBy("season", "position")

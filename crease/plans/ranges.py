@@ -7,7 +7,6 @@ DataFrame; the SQL constants state the same results for DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crease.operators import matches as M
 from crease.operators import ranges as G
@@ -167,16 +166,8 @@ FROM career c CROSS JOIN seasons s
 """
 
 
-def season_span(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """First and last season of the current matches (two numbers brought to the driver)."""
-    matches = M.current_matches(feeds.match_feed(spark, data_dir))
-    row = matches.agg(F.min("season").alias("a"), F.max("season").alias("b")).first()
-    return int(row["a"]), int(row["b"])
-
-
-def cumulative_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals with one column per season of the span, ranked by the last."""
-    first, last = season_span(spark, data_dir)
+def cumulative_wide(spark: SparkSession, data_dir: str, first: int = 2008, last: int = 2025) -> DataFrame:
+    """Running totals with one column per season of the span, ranked by the last; the columns do not follow the data."""
     timelines, _ = _frame(spark, data_dir)
     return G.cumulative_wide(timelines, first, last)
 
@@ -286,8 +277,9 @@ FROM sized z WHERE z.prev_hi IS NOT NULL
 
 def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greedy best eleven of seasons 2008 to 2016."""
-    lo, hi = BEST_SQUAD_RANGE
-    return S.best_squad(_candidates(spark, data_dir), lo, hi)
+    timelines, seasons = _frame(spark, data_dir)
+    candidates = G.squad_candidates(G.range_frame(timelines, seasons, only=BEST_SQUAD_RANGE))
+    return S.best_squad(candidates, *BEST_SQUAD_RANGE)
 
 
 BEST_SQUAD_SQL = f"""

@@ -33,21 +33,6 @@ MATCH_FEED_SCHEMA = T.StructType(
     ]
 )
 
-DELIVERY_INT_COLUMNS = (
-    "inning",
-    "over",
-    "ball",
-    "is_super_over",
-    "wide_runs",
-    "bye_runs",
-    "legbye_runs",
-    "noball_runs",
-    "penalty_runs",
-    "batsman_runs",
-    "extra_runs",
-    "total_runs",
-)
-
 DELIVERIES_SCHEMA = T.StructType(
     [
         T.StructField("match_id", T.LongType()),

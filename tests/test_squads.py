@@ -10,7 +10,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from crease.config import SquadRules
+from crease.config import SquadRules, Stage
 from crease.operators import squads as S
 
 COLUMNS = ("batting", "bowling", "fielding")
@@ -98,3 +98,10 @@ def test_alternatives_skip_batting_stage_picks(spark):
     alts = [r["player"] for r in S.pick_unselected(frame(spark, rows)).orderBy("rank").collect()]
     assert alts[0] == squad[5]
     assert not set(alts) & set(squad[:5])
+
+
+def test_a_stage_can_take_the_lowest_of_all(spark):
+    rules = SquadRules(stages=(Stage("batting", "batting", False, 2), Stage("all", "economy", True, 3), Stage("all", "economy", False, 1)))
+    rows = make_candidates(random.Random(13), 40, 2015, 2016)
+    squad = S.all_range_squads(frame(spark, rows), rules).orderBy("slot").collect()
+    assert [r["player"] for r in squad] == model_squad(rows, rules)
