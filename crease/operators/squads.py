@@ -210,14 +210,20 @@ def pick_unselected(candidates: DataFrame, rules: SquadRules = SquadRules()) ->
     )
 
 
-def squad_sheet(squads: DataFrame, batsman_slots: int = 6, no_bowling_shown: int = 2, no_economy: float = 100.0) -> DataFrame:
-    """Display sheet: role label by slot, bowling 0 shown as 2, the no-bowling economy as null."""
+def squad_sheet(
+    squads: DataFrame, batsman_slots: int = 6, no_bowling_shown: int = 2, no_economy: float = 100.0, keeper_slot: int = 0
+) -> DataFrame:
+    """Display sheet: role label by slot, bowling 0 shown as 2, the no-bowling economy as null.
+
+    The player in ``keeper_slot``, if there is such a slot, is labelled as the wicket-keeper.
+    """
+    role = F.when(F.col("slot") == keeper_slot, F.lit("Wicket-Keeper")).when(F.col("slot") <= batsman_slots, F.lit("Batsman"))
     return squads.select(
         "lo",
         "hi",
         "slot",
         "player",
-        F.when(F.col("slot") <= batsman_slots, F.lit("Batsman")).otherwise(F.lit("Bowler")).alias("role"),
+        role.otherwise(F.lit("Bowler")).alias("role"),
         "batting",
         F.when(F.col("bowling") == 0, F.lit(no_bowling_shown).cast("bigint")).otherwise(F.col("bowling")).alias("bowling"),
         "fielding",

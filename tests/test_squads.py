@@ -89,6 +89,8 @@ def test_sheet_labels_and_substitutes(spark):
         assert r["role"] == ("Batsman" if r["slot"] <= 6 else "Bowler")
         assert r["bowling"] != 0
         assert r["economy"] != 100.0
+    labels = {r["slot"]: r["role"] for r in S.squad_sheet(S.all_range_squads(frame(spark, rows)), keeper_slot=6).collect()}
+    assert (labels[5], labels[6], labels[7]) == ("Batsman", "Wicket-Keeper", "Bowler")
 
 
 def test_alternatives_skip_batting_stage_picks(spark):
