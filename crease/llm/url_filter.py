@@ -3,7 +3,8 @@
 Hosts whose pages the allow rules fit are trusted, those of the block rules
 distrusted, each in proportion to its pages. Trust follows links as in a
 personalised PageRank; distrust runs against them, to hosts that link to bad
-ones. A page that no rule fits is judged by the balance of its host.
+ones, each judged by its own links however many others link there too. A page
+that no rule fits is judged by the balance of its host.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ DAMPING = 0.85
 STEPS = 12
 #: Steps between two written tables, so that plans stay short.
 WRITE_EVERY = 4
+#: Share of the distrust that a host would have if every host were blocked.
 BLOCK_FROM = 0.5
 
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
@@ -79,20 +81,26 @@ def host_links(pages: DataFrame, hosts: DataFrame, html: str = "html") -> DataFr
 
 
 def standings(hosts: DataFrame, links: DataFrame) -> DataFrame:
-    """trust and distrust of each host, from its own shares ``trusted`` and ``blocked`` and what links bring."""
-    out = links.groupBy("a").agg(F.sum("n").alias("all_out"))
-    into = links.groupBy("b").agg(F.sum("n").alias("all_in"))
-    shares = links.join(out, "a").join(into, "b")
+    """trust and distrust of each host, from its own shares ``trusted`` and ``blocked`` and what links bring.
+
+    Trust is dealt out among the links of a host. Distrust is the mean over the hosts it links to, for its pages
+    without a rule: it would be 1 everywhere, but for damping, if all hosts were blocked.
+    """
+    away = F.when(F.col("a") != F.col("b"), F.col("n"))
+    shares = links.join(links.groupBy("a").agg(F.sum("n").alias("all_out"), F.sum(away).alias("all_away")), "a")
     forward = shares.select(F.col("a").alias("from"), F.col("b").alias("host"), F.lit("trusted").alias("kind"), (F.col("n") / F.col("all_out")).alias("share"))
-    backward = shares.select(F.col("b").alias("from"), F.col("a").alias("host"), F.lit("blocked").alias("kind"), (F.col("n") / F.col("all_in")).alias("share"))
+    backward = shares.filter("a != b").select(F.col("b").alias("from"), F.col("a").alias("host"), F.lit("blocked").alias("kind"), (F.col("n") / F.col("all_away")).alias("share"))
     routes = stored(forward.unionByName(backward), "host-routes")
-    seeds = stored(hosts.select("host", F.explode(F.create_map(F.lit("trusted"), "trusted", F.lit("blocked"), "blocked")).alias("kind", "seed")), "host-seeds")
-    state = seeds.withColumn("score", F.col("seed"))
+    kinds = F.explode(F.create_map(F.lit("trusted"), "trusted", F.lit("blocked"), "blocked")).alias("kind", "score")
+    own = F.when(F.col("kind") == "trusted", (1 - DAMPING) * F.col("score")).otherwise(F.col("score"))
+    gain = F.when(F.col("kind") == "trusted", DAMPING).otherwise(DAMPING * F.col("unruled"))
+    state = hosts.select("host", (1 - F.col("trusted") - F.col("blocked")).alias("unruled"), kinds)
+    state = seeds = stored(state.select("host", "kind", "score", own.alias("own"), gain.alias("gain")), "host-seeds")
     for step in range(1, STEPS + 1):
         sent = routes.join(state.select(F.col("host").alias("from"), "kind", "score"), ["from", "kind"])
         received = sent.groupBy("host", "kind").agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-        score = (1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("received", F.lit(0.0))
-        state = seeds.join(received, ["host", "kind"], "left").select("host", "kind", "seed", score.alias("score"))
+        score = F.col("own") + F.col("gain") * F.coalesce("received", F.lit(0.0))
+        state = seeds.join(received, ["host", "kind"], "left").select("host", "kind", score.alias("score"))
         if step % WRITE_EVERY == 0:
             state = stored(state, "host-scores")
     part = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
