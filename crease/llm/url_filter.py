@@ -1,7 +1,8 @@
 """URL filters: explicit rules first, then trust and distrust spread over links between hosts.
 
 Hosts whose pages the allow rules fit are trusted, those of the block rules
-distrusted, each in proportion to its pages. Trust follows links as in a
+distrusted, each in proportion to its pages; a host without pages here is
+known by the addresses that others link to. Trust follows links as in a
 personalised PageRank; distrust runs against them, to hosts that link to bad
 ones, each judged by its own links however many others link there too. A page
 that no rule fits is judged by the balance of its host.
@@ -65,19 +66,36 @@ def with_rule(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Data
     return rows.withColumns({"rule": choose(lambda r: r.name).cast("string"), "blocks": choose(lambda r: r.block).cast("boolean")})
 
 
-def host_links(pages: DataFrame, hosts: DataFrame, html: str = "html") -> DataFrame:
-    """Links between known hosts: a, b and n, from absolute addresses in the pages and from each subdomain to its parent.
+def page_links(pages: DataFrame, rules: Sequence[Rule], html: str = "html") -> DataFrame:
+    """Links from the pages of host a to host b by absolute addresses: n, and how many of them rules allow and block."""
+    found = pages.select(F.col("host").alias("a"), F.explode(F.regexp_extract_all(F.col(html), F.lit(LINK), 1)).alias("to"))
+    number = lambda blocks: F.sum((F.col("blocks") == blocks).cast("double"))
+    counts = [F.count(F.lit(1)).cast("double").alias("n"), F.coalesce(number(False), F.lit(0.0)).alias("allowed"), F.coalesce(number(True), F.lit(0.0)).alias("blocked")]
+    return with_rule(found, rules, "to").filter("a != host and host != ''").groupBy("a", F.col("host").alias("b")).agg(*counts)
+
+
+def known_hosts(pages: DataFrame, found: DataFrame) -> DataFrame:
+    """Every host with pages or links to it, and the shares of its pages that rules allow (trusted) and block.
+
+    Of a host without pages, the linked addresses count instead.
+    """
+    share = lambda blocks: F.avg(F.coalesce(F.col("blocks") == blocks, F.lit(False)).cast("double"))
+    own = pages.groupBy("host").agg(share(False).alias("trusted"), share(True).alias("blocked"))
+    part = lambda name: F.sum(name) / F.sum("n")
+    linked = found.groupBy(F.col("b").alias("host")).agg(part("allowed").alias("trusted"), part("blocked").alias("blocked"))
+    return own.unionByName(linked.join(own.select("host"), "host", "left_anti"))
+
+
+def host_links(found: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Links between hosts: a, b and n, those of the pages and from each subdomain to its parent and back.
 
     Links within a host count once as a link to itself, so a host that nobody links with keeps its own standing.
     """
-    found = pages.select(F.col("host").alias("a"), F.explode(F.regexp_extract_all(F.col(html), F.lit(LINK), 1)).alias("to"))
-    found = found.select("a", host_of(F.col("to")).alias("b")).filter("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("n"))
     known = hosts.select("host")
-    found = found.join(known.withColumnRenamed("host", "b"), "b", "left_semi")
     parent = known.select(F.col("host").alias("a"), F.regexp_replace("host", "^[^.]*\\.", "").alias("b")).filter("a != b")
     parent = parent.join(known.withColumnRenamed("host", "b"), "b", "left_semi")
     both = parent.unionByName(parent.select(F.col("b").alias("a"), F.col("a").alias("b"))).unionByName(known.select(F.col("host").alias("a"), F.col("host").alias("b")))
-    return found.unionByName(both.withColumn("n", F.lit(1.0))).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return found.select("a", "b", "n").unionByName(both.withColumn("n", F.lit(1.0))).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def standings(hosts: DataFrame, links: DataFrame) -> DataFrame:
@@ -115,9 +133,9 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "page_i
     """
     narrow = pages.select(F.col(id_col).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
     rows = with_rule(narrow, rules)
-    share = lambda blocks: F.avg(F.coalesce(F.col("blocks") == blocks, F.lit(False)).cast("double"))
-    hosts = stored(rows.groupBy("host").agg(share(False).alias("trusted"), share(True).alias("blocked")), "hosts")
-    bad = standings(hosts, stored(host_links(rows, hosts), "host-links")).filter(f"distrust >= {BLOCK_FROM} and distrust > trust").select("host", F.lit(True).alias("bad"))
+    found = stored(page_links(rows, rules), "page-links")
+    hosts = stored(known_hosts(rows, found), "hosts")
+    bad = standings(hosts, stored(host_links(found, hosts), "host-links")).filter(f"distrust >= {BLOCK_FROM} and distrust > trust").select("host", F.lit(True).alias("bad"))
     verdict = F.when(F.coalesce("blocks", "bad", F.lit(False)), "block").otherwise("allow")
     return rows.drop("url", "html").join(bad, "host", "left").select(F.col("id").alias(id_col), "host", "path", "rule", verdict.alias("verdict"))
 
