@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of each source up to its share of nine tenths of all words, each at most once."""
-    return mixing.mixed(docs, budget_share=0.9)
+    """Every document, those of sources short of their weight up to four times."""
+    return mixing.mixed(docs, max_epochs=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ prefix of its documents, in a seeded order of its own for every pass over them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crease.llm.tables import free_name, stored, with_row_keys, without_rows
+from crease.llm.tables import free_name, stored, with_row_keys
 
 #: Parts into which a source's documents are dealt by their random order; only one part of each source is ever sorted.
 PARTS = 4096
@@ -67,13 +68,28 @@ def allocate(available: Mapping[tuple, float], weights: Mapping[tuple, float], b
     return given
 
 
+def whole_budget(held: Mapping[tuple, float], weights: Mapping[tuple, float], max_epochs: int) -> float:
+    """The least budget that takes every leaf whole, when none is passed over more than ``max_epochs`` times."""
+    most = {k: v * max_epochs for k, v in held.items()}
+    usable = allocate(most, weights, sum(most.values()))
+    low, high = 0.0, sum(usable.values())
+    while high - low > 1e-5 + 1e-12 * high:
+        middle = (low + high) / 2
+        given = allocate(most, weights, middle)
+        if all(given[k] >= held[k] for k in held if usable[k] > 0):
+            high = middle
+        else:
+            low = middle
+    return high
+
+
 def mix(
-    docs: DataFrame, tokens: str, levels: Sequence[str], weights: Mapping[tuple, float], budget_share: float = 1.0,
+    docs: DataFrame, tokens: str, levels: Sequence[str], weights: Mapping[tuple, float], budget_share: float | None = 1.0,
     max_epochs: int = 1, seed: int = 17, id_col: str = "doc_id",
 ) -> DataFrame:
     """``docs`` with ``copies`` (``_copies`` if there is such a column): how often each document is taken, 0 included.
 
-    The budget is ``budget_share`` of all tokens, and no source is passed over more than ``max_epochs`` times.
+    The budget is ``budget_share`` of all tokens, or with None the least that leaves no document out, and no source is passed over more than ``max_epochs`` times.
     The documents of a source are taken in a random order until its share is reached; the one that crosses the
     line is the last. Null ids, and null levels, which form branches of their own, are handled as any other.
     The order follows from the seed and the ids, however the table is stored; only rows with a null id, or equal in
@@ -85,9 +101,10 @@ def mix(
     own = docs.select(F.struct("*").alias("doc"), path, F.coalesce(F.col(tokens), F.lit(0)).alias("size"), F.col(id_col).alias("id"))
     leaves = docs.groupBy(path, *levels).agg(F.sum(F.coalesce(F.col(tokens), F.lit(0))).alias("held")).collect()
     held = {tuple(r[c] for c in levels): float(r["held"]) for r in leaves}
-    given = allocate({k: v * max_epochs for k, v in held.items()}, weights, budget_share * sum(held.values()))
-    passes = {k: int(min(max_epochs, given[k] // held[k])) if held[k] else 0 for k in held}
-    wanted = [(r["leaf"], passes[k], given[k] - passes[k] * held[k]) for r in leaves for k in [tuple(r[c] for c in levels)]]
+    budget = whole_budget(held, weights, max_epochs) if budget_share is None else budget_share * sum(held.values())
+    given = allocate({k: v * max_epochs for k, v in held.items()}, weights, budget)
+    passes = {k: int(min(max_epochs, (given[k] + 1e-6 * held[k]) // held[k])) if held[k] else 0 for k in held}
+    wanted = [(r["leaf"], passes[k], round(given[k] - passes[k] * held[k], 3)) for r in leaves for k in [tuple(r[c] for c in levels)]]
     shares = docs.sparkSession.createDataFrame(wanted, "leaf string, full int, rest double")
 
     # every pass has an order of its own, and only the last, partial one needs it
@@ -115,12 +132,19 @@ def n_words(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")).cast("long")
 
 
-def mixed(docs: DataFrame, budget_share: float, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that a mix by the standard weights takes when no source is passed over twice; same columns."""
+def mixed(docs: DataFrame, max_epochs: int, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, each as often as a mix by the standard weights takes it; same columns.
+
+    Every row is there at least once. Sources short of their weight are repeated, at most ``max_epochs`` times in all.
+    The repeated rows of each further pass follow those of the pass before, so copies don't lie side by side.
+    """
     rows, key = with_row_keys(docs, id_col)
     counted = with_domain(rows.select(F.col(key).alias("key"), "lang", "source", n_words(F.col(text)).alias("n_tokens")))
-    left = mix(counted, "n_tokens", TREE, WEIGHTS, budget_share, id_col="key").filter("copies = 0")
-    return without_rows(rows, left.select("key"), key)
+    copies = free_name(rows, "copies")
+    more = mix(counted, "n_tokens", TREE, WEIGHTS, None, max_epochs, id_col="key").filter("copies > 1").select(F.col("key").alias(key), F.col("copies").alias(copies))
+    again = stored(rows.join(more, key).drop(key), "repeated")
+    passes = [again.filter(F.col(copies) > k).drop(copies) for k in range(1, max_epochs)]
+    return reduce(DataFrame.unionByName, passes, rows.drop(key))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
