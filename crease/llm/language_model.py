@@ -1,9 +1,11 @@
 """A hierarchical Pitman-Yor language model that scores every text by its words.
 
-Words are customers in Chinese restaurants, one for each kind of context. The
-context of a word is the last very common word before it, by the group of
-common words that it keeps company with: in mixed corpora these are languages.
-The context restaurants share a parent that knows all words, and its tables
+Words are customers in Chinese restaurants, one for each preceding word and
+kind of context. The context of a word is the last very common word before it,
+by the group of common words that it keeps company with: in mixed corpora these
+are languages. In the restaurant of a preceding word each dish has one table,
+which is a customer in the restaurant of the context, as in Kneser-Ney
+smoothing. The context restaurants share a parent that knows all words, and its tables
 order their dishes from a spelling model, whose restaurants for the letters
 after two letters share those for one letter, and so on up to uniform bytes.
 Gibbs sampling seats the customers of each dish anew, given all others; a
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.tables import stored
-from crease.llm.words import text_slices, word_bounds, word_hashes
+from crease.llm.words import mix, text_slices, word_bounds, word_hashes
 
 #: No more words than this can each make up more than one in FREQUENT of all tokens.
 FREQUENT = 400_000
@@ -36,6 +38,7 @@ STRENGTH = 1.0
 COUNTED = 500_000
 #: The end of a text as a word: white space can't be part of any other.
 END = b"\n"
+END_HASH = word_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1]))
 ADDED = 0.1
 #: Common words that set the context, the groups they form, and all contexts: the last is that of a text without one yet.
 COMMON, GROUPS = 64, 6
@@ -187,6 +190,67 @@ def contexts(hashes: np.ndarray, bounds: np.ndarray, groups: tuple[np.ndarray, n
     return own, np.where((final >= bounds[:-1]) & (bounds[1:] > bounds[:-1]), group[at[final]], none)
 
 
+def followed(hashes: np.ndarray, bounds: np.ndarray, context: np.ndarray, final: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Room, pair, word, context and row of each word and then of each row's end.
+
+    A room stands for the preceding word (or none) and the context, a pair for a word in its room.
+    """
+    n, words = len(bounds) - 1, np.concatenate([hashes.view(np.uint64), np.repeat(END_HASH, len(bounds) - 1)])
+    before, filled = np.zeros(len(words), np.uint64), bounds[1:] > bounds[:-1]
+    before[1 : len(hashes)] = words[: max(len(hashes) - 1, 0)]
+    before[bounds[:-1][filled]] = 0
+    before[len(hashes) :][filled] = words[bounds[1:][filled] - 1]
+    context = np.concatenate([context, final])
+    room = mix(before + (context + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return room.view(np.int64), (room ^ words).view(np.int64), words.view(np.int64), context, np.concatenate([np.repeat(np.arange(n), np.diff(bounds)), np.arange(n)])
+
+
+def _pair_counter(groups: tuple[np.ndarray, np.ndarray]):
+    """How often each word follows another in a task's texts."""
+
+    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        room, word, context, n = [np.concatenate(x) for x in zip(*parts)]
+        unique, first, place = np.unique(room ^ word, return_index=True, return_inverse=True)
+        return room[first], word[first], context[first], np.bincount(place, n, len(unique)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        batch_of = lambda part: pa.RecordBatch.from_arrays([*map(pa.array, part)], names=["room", "hash", "context", "n"])
+        for batch in batches:
+            for _, raw, rows in text_slices(batch.column(0)):
+                begin, end, bounds = word_bounds(raw, rows)
+                hashes = word_hashes(raw, begin, end).view(np.int64)
+                room, _, word, context, _ = followed(hashes, bounds, *contexts(hashes, bounds, groups))
+                parts.append(merged([(room, word, context.astype(np.int32), np.ones(len(room), np.int64))]))
+                waiting += len(parts[-1][0])
+                if waiting > 4 * COUNTED:
+                    parts = [merged(parts)]
+                    waiting = len(parts[0][0])
+                    if waiting > 2 * COUNTED:
+                        yield batch_of(parts.pop())
+                        waiting = 0
+        if parts:
+            yield batch_of(merged(parts))
+
+    return count
+
+
+def pair_gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """What preceding words add to log10 probabilities by context: value and n by key.
+
+    The key of a room has the share that it leaves to its parent, for every word in it; that of a pair what the word
+    gains there over one never seen in the room.
+    """
+    number = lambda k: F.sum((F.col("n") == k).cast("long"))
+    d = discount_of(*[float(x or 0) for x in pairs.agg(number(1), number(2)).first()])
+    rooms = stored(pairs.groupBy("room").agg(F.sum("n").alias("seated"), (STRENGTH + d * F.count(F.lit(1))).alias("opening")), "rooms")
+    ratio = F.log10((F.col("n") - d) / F.col("opening")) - F.get("log_p", F.col("context")).cast("double")
+    gain = F.when(F.col("ratio") > 15, F.col("ratio")).otherwise(F.log10(1 + F.pow(F.lit(10.0), "ratio")))
+    found = pairs.join(rooms.drop("seated"), "room").join(words.select("hash", "log_p"), "hash").select(F.col("room").bitwiseXOR(F.col("hash")).alias("key"), "n", ratio.alias("ratio"))
+    left = F.log10(F.col("opening") / (STRENGTH + F.col("seated")))
+    return stored(found.select("key", "n", gain.alias("value")).unionByName(rooms.select(F.col("room").alias("key"), F.col("seated").alias("n"), left.alias("value"))), "gains")
+
+
 def _merged(parts: list[tuple[np.ndarray, pa.Array, np.ndarray]]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     hashes, counts = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
     unique, first, place = np.unique(hashes, return_index=True, return_inverse=True)
@@ -198,7 +262,7 @@ def _counter(groups: tuple[np.ndarray, np.ndarray]):
     """Words of a task's texts, each with its number in training texts by context (0 if only others have it)."""
 
     def batch_of(part: tuple[np.ndarray, pa.Array, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([part[1].cast(pa.binary()), *[pa.array(c.astype(np.int64)) for c in part[2].T]], names=["word", *COUNTS])
+        return pa.RecordBatch.from_arrays([part[1].cast(pa.binary()), pa.array(part[0].view(np.int64)), *[pa.array(c.astype(np.int64)) for c in part[2].T]], names=["word", "hash", *COUNTS])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, waiting = [], 0
@@ -226,7 +290,7 @@ def _counter(groups: tuple[np.ndarray, np.ndarray]):
                     if waiting > COUNTED:
                         yield batch_of(parts.pop())
                         waiting = 0
-        yield batch_of(_merged([*parts, (np.zeros(1, np.uint64), pa.array([END], pa.large_binary()), ends)]))
+        yield batch_of(_merged([*parts, (END_HASH, pa.array([END], pa.large_binary()), ends)]))
 
     return count
 
@@ -265,16 +329,22 @@ def _sample(counts: np.ndarray, log_base: np.ndarray, state: np.ndarray, totals:
     return tables, found
 
 
-def word_table(docs: DataFrame, text: str, training: Column) -> tuple[DataFrame, dict[str, float], tuple[np.ndarray, np.ndarray]]:
-    """Every distinct word with its hash, its count n in training texts and log_p by context; totals; the contexts."""
+def word_table(docs: DataFrame, text: str, training: Column) -> tuple[DataFrame, DataFrame, dict[str, float], tuple[np.ndarray, np.ndarray]]:
+    """Every distinct word with its hash, its count n in training texts and log_p by context; gains by preceding word; totals; the contexts."""
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"), training.alias("training"))
     groups = context_groups(texts.filter("training").select("text"))
     columns = ", ".join(f"{c} long" for c in COUNTS)
-    words = stored(texts.mapInArrow(_counter(groups), f"word binary, {columns}").groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS]), "words")
-    n = F.expr(" + ".join(COUNTS))
+    counted = texts.filter("training").select("text").mapInArrow(_pair_counter(groups), "room long, hash long, context int, n long")
+    pairs = stored(counted.groupBy("room", "hash", "context").agg(F.sum("n").alias("n")), "pairs", compression="zstd")
     number = lambda condition: F.sum(condition.cast("long"))
-    sums = words.agg(F.sum(n).alias("tokens"), number(n > 0).alias("types"), number(n == 1).alias("once"), number(n == 2).alias("twice"), *[F.sum(c).alias(c) for c in COUNTS]).first()
+    # the customers of a context are the tables in the rooms of preceding words
+    tables = pairs.groupBy("hash").agg(*[number(F.col("context") == k).alias(c) for k, c in enumerate(COUNTS)])
+    total = F.expr(" + ".join(COUNTS))
+    words = texts.mapInArrow(_counter(groups), f"word binary, hash long, {columns}").groupBy("word", "hash").agg(F.sum(total).alias("n"))
+    words = stored(words.join(tables, "hash", "left").select("word", *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS], "hash", "n"), "words")
+    n = F.col("n")
+    sums = words.agg(F.sum(n).alias("tokens"), number(n > 0).alias("types"), number(total == 1).alias("once"), number(total == 2).alias("twice"), *[F.sum(c).alias(c) for c in COUNTS]).first()
     totals = {k: float(v or 0) for k, v in sums.asDict().items()}
     seen = words.filter(n > 0).select("word").mapInArrow(_letters, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
     seen = seen.sort_values("code")
@@ -283,7 +353,7 @@ def word_table(docs: DataFrame, text: str, training: Column) -> tuple[DataFrame,
 
     def samples(states: list[np.ndarray], step: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rng = np.random.default_rng([step, batch.num_rows, *batch.column(0)[0].as_py()[:8]])  # the same when a task runs again
-        counts = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
+        counts = np.stack([c.to_numpy() for c in batch.columns[1 : CONTEXTS + 1]], axis=1)
         log_base = spelling.value.of(batch.column(0))
         for state in states:
             yield _sample(counts, log_base, state, customers, d, rng)
@@ -310,15 +380,13 @@ def word_table(docs: DataFrame, text: str, training: Column) -> tuple[DataFrame,
             total = None
             for _, found in samples(chain, 99, batch):
                 total = found if total is None else np.logaddexp(total, found)
-            word = batch.column(0).to_pylist()
-            bounds = np.concatenate([[0], np.cumsum([len(w) for w in word])])
-            hashes = word_hashes(np.frombuffer(b"".join(word), np.uint8), bounds[:-1], bounds[1:]).view(np.int64)
             value = (total - np.log(SAMPLES)) / np.log(10)
-            log_p = pa.ListArray.from_arrays(pa.array(np.arange(len(word) + 1, dtype=np.int32) * CONTEXTS), pa.array(value.ravel().astype(np.float32)))
-            n = np.sum([c.to_numpy() for c in batch.columns[1:]], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(n), log_p], names=["hash", "n", "log_p"])
+            log_p = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * CONTEXTS), pa.array(value.ravel().astype(np.float32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[CONTEXTS + 1 :], log_p], names=["hash", "n", "log_p"])
 
-    return stored(words.mapInArrow(scored, "hash long, n long, log_p array<float>"), "word-scores"), totals, groups
+    scores = stored(words.mapInArrow(scored, "hash long, n long, log_p array<float>"), "word-scores")
+    spelling.destroy()  # 64 MB on each executor's disk
+    return scores, pair_gains(pairs, scores), totals, groups
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -329,16 +397,20 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     learned from. A null or empty text is just an end. Rows that repeat an id are scored one by one. Without any
     training text, every word has the probability of its spelling under uniform bytes.
     """
-    words, totals, groups = word_table(docs, text, training)
+    words, gains, totals, groups = word_table(docs, text, training)
     tokens, types = totals["tokens"], totals["types"]
     base = lambda n: np.log10((n + ADDED) / (tokens + ADDED * (types + 1)))
-    end = int(word_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1])).view(np.int64)[0])
+    end = int(END_HASH.view(np.int64)[0])
     frequent = words.filter((F.col("n") * FREQUENT > tokens) | (F.col("hash") == end)).toPandas().sort_values("hash")
     log_p = np.stack(frequent["log_p"].to_list()) if len(frequent) else np.zeros((0, CONTEXTS), np.float32)
     known = docs.sparkSession.sparkContext.broadcast((frequent["hash"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64), log_p))
 
+    often = gains.filter(F.col("n") * FREQUENT > tokens).select("key", "value").toPandas().sort_values("key")
+    gained = docs.sparkSession.sparkContext.broadcast((np.append(often["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(often["value"].to_numpy(np.float64), 0.0)))
+
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, counts, log_p = known.value
+        keys, values = gained.value
         own, last = base(counts), int(np.searchsorted(table, end))
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -353,25 +425,33 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
                 row = np.repeat(np.arange(n), np.diff(bounds))
                 add = lambda values: np.bincount(row[hit], values, n)
                 sums = [add(counts[at[hit]] > 0) + (counts[last] > 0), add(own[at[hit]]) + own[last], add(log_p[at[hit], context[hit]]) + log_p[last][final]]
-                cuts = np.concatenate([[0], np.cumsum(np.bincount(row[~hit], minlength=n))]).astype(np.int32)
-                others = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in (hashes[~hit], context[~hit].astype(np.int32))]
+                listed = lambda rows, x: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n))]).astype(np.int32)), pa.array(x))
+                others = [listed(row[~hit], x) for x in (hashes[~hit], context[~hit].astype(np.int32))]
+                room, pair, _, _, where = followed(hashes, bounds, context, final)
+                asked, where = np.concatenate([room, pair]), np.concatenate([where, where])
+                at = np.searchsorted(keys, asked)
+                hit = keys[at] == asked
+                sums[2] = sums[2] + np.bincount(where[hit], values[at[hit]], n)
+                order = np.flatnonzero(~hit)[np.argsort(where[~hit], kind="stable")]
+                others.append(listed(where[order], asked[order]))
                 given = [pa.array(number + np.arange(n)), *[batch.column(k).slice(first, n) for k in (0, 1)], pa.array(np.diff(bounds).astype(np.int64) + 1)]
                 yield pa.RecordBatch.from_arrays([*given, *map(pa.array, sums), *others], names=names)
                 number += n
 
-    names = ["row", "id", "training", "n_tokens", "known", "base", "score", "rare", "contexts"]
+    names = ["row", "id", "training", "n_tokens", "known", "base", "score", "rare", "contexts", "asked"]
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"row long, id {kind}, training boolean, n_tokens long, known double, base double, score double, rare array<long>, contexts array<int>"
+    schema = f"row long, id {kind}, training boolean, n_tokens long, known double, base double, score double, rare array<long>, contexts array<int>, asked array<long>"
     rows = stored(docs.select(F.col(id_col).alias("id"), training.alias("training"), F.col(text).alias("text")).mapInArrow(looked_up, schema), "text-scores")
     asked = rows.select("row", F.explode(F.arrays_zip("rare", "contexts")).alias("x")).select("row", F.col("x.rare").alias("hash"), F.col("x.contexts").alias("context"))
     more = asked.join(words, "hash").groupBy("row").agg(
         F.sum((F.col("n") > 0).cast("long")).alias("known_"), F.sum(F.log10((F.col("n") + ADDED) / (tokens + ADDED * (types + 1)))).alias("base_"),
         F.sum(F.get("log_p", F.col("context")).cast("double")).alias("score_"),
     )
+    gain = rows.select("row", F.explode("asked").alias("key")).join(gains, "key").groupBy("row").agg(F.sum("value").alias("gain"))
     plus = lambda name: F.col(name) + F.coalesce(f"{name}_", F.lit(0))
-    return rows.drop("rare", "contexts").join(more, "row", "left").select(
+    return rows.drop("rare", "contexts", "asked").join(more, "row", "left").join(gain, "row", "left").select(
         F.col("id").alias(id_col), (~F.col("training")).alias("held_out"), "n_tokens", plus("known").cast("long").alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"), plus("base").alias("base_score"), plus("score").alias("score"),
+        F.lit(int(tokens)).cast("long").alias("train_tokens"), plus("base").alias("base_score"), (plus("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )
 
 
