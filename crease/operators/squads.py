@@ -268,3 +268,43 @@ def squad_stability(squads: DataFrame, seasons: DataFrame) -> DataFrame:
     return per_range.where(F.col("squad_size") > 0).select(
         "lo", F.col("at").alias("hi"), prev_hi.alias("prev_hi"), "squad_size", "carried"
     ).where(F.col("prev_hi").isNotNull())
+
+
+ROLE_COLOURS = {"Batsman": "#0092CD", "Wicket-Keeper": "#DB0033", "Bowler": "#4FC730"}
+#: Grid places of slots 1 to 11, out and back.
+BOARD_PLACES = (2, 3, 4, 5, 6, 1, 6, 5, 4, 3, 2)
+KEEPER_SLOT = 6
+
+
+def squad_board(squads: DataFrame) -> DataFrame:
+    """The squad sheet laid out to be drawn: the wicket-keeper named, a colour per role, and each slot's side and place."""
+    sheet = squad_sheet(squads, keeper_slot=KEEPER_SLOT)
+    colour = F.create_map(*[F.lit(x) for pair in ROLE_COLOURS.items() for x in pair])[F.col("role")]
+    return sheet.select(
+        "lo", "hi", "slot", "player", "role", colour.alias("colour"), F.when(F.col("slot") <= KEEPER_SLOT, "a").otherwise("b").alias("side"),
+        F.get(F.array(*map(F.lit, BOARD_PLACES)), F.col("slot") - 1).alias("place"), "batting", "bowling", "fielding", "strike_rate", "economy",
+    )
+
+
+def squad_backtest(squads: DataFrame, ratings: DataFrame, seasons: DataFrame) -> DataFrame:
+    """How the squad picked from all seasons before a season did in it.
+
+    ``squads`` are those of every range, ``ratings`` the season ratings of all
+    roles, ``seasons`` the one-row frame of the sorted season array. Slots up
+    to the wicket-keeper's are judged as batsmen, the others as bowlers. A
+    player without a rating in the season has no score and no place.
+
+    Places come from counting how many players reached each score, so that no
+    task has to sort a whole season's players.
+    """
+    listed = squads.select("lo", "hi", "slot", "player").withColumn("seasons", seasons.select("seasons").scalar())
+    own = listed.where(F.col("lo") == F.get("seasons", F.lit(0)))
+    own = own.withColumn("season", F.array_min(F.filter("seasons", lambda s: s > F.col("hi")))).where(F.col("season").isNotNull())
+    own = own.select("season", "slot", "player", F.when(F.col("slot") <= KEEPER_SLOT, "batting").otherwise("bowling").alias("role"))
+    reached = ratings.where(F.col("role").isin("batting", "bowling")).groupBy("season", "role", "adjusted").agg(F.count(F.lit(1)).alias("n"))
+    judged = own.join(ratings.select("season", "role", "player", "adjusted"), ["season", "role", "player"], "left")
+    others = reached.select("season", "role", F.col("adjusted").alias("other"), "n")
+    better = F.sum(F.when(F.col("other") > F.col("adjusted"), F.col("n")).otherwise(0))
+    ranked = judged.join(others, ["season", "role"], "left").groupBy("season", "slot", "player", "role", "adjusted")
+    ranked = ranked.agg(better.alias("better"), F.coalesce(F.sum("n"), F.lit(0)).alias("players"))
+    return ranked.select("season", "slot", "player", "role", "adjusted", F.when(F.col("adjusted").isNotNull(), F.col("better") + 1).alias("place"), "players")

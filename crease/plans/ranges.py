@@ -313,3 +313,40 @@ SELECT lo, hi, slot, player, CASE WHEN slot <= 6 THEN 'Batsman' ELSE 'Bowler' EN
        CASE WHEN economy = 100.0 THEN NULL ELSE economy END AS economy
 FROM squads
 """
+
+
+def squad_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every range's squad laid out to be drawn: roles, colours and places on the grid."""
+    return S.squad_board(all_range_squads(spark, data_dir))
+
+
+SQUAD_BOARD_SQL = f"""
+WITH {RANGES_CTES}, named AS (
+  SELECT *, CASE WHEN slot < 6 THEN 'Batsman' WHEN slot = 6 THEN 'Wicket-Keeper' ELSE 'Bowler' END AS role FROM squads)
+SELECT lo, hi, slot, player, role, CASE role WHEN 'Batsman' THEN '#0092CD' WHEN 'Bowler' THEN '#4FC730' ELSE '#DB0033' END AS colour,
+       CASE WHEN slot <= 6 THEN 'a' ELSE 'b' END AS side, [2, 3, 4, 5, 6, 1, 6, 5, 4, 3, 2][slot] AS place, batting,
+       CASE WHEN bowling = 0 THEN 2 ELSE bowling END::BIGINT AS bowling, fielding, strike_rate, nullif(economy, 100.0) AS economy
+FROM named
+"""
+
+
+def squad_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each season's players, picked from all earlier seasons, then did."""
+    counts = stored_counts(spark, data_dir)
+    seasons = M.seasons_present(M.current_matches(feeds.match_feed(spark, data_dir)))
+    timelines = G.player_timelines(G.facts_from_season_table(R.season_table_from(counts)))
+    squads = S.all_range_squads(G.squad_candidates(G.range_frame(timelines, seasons)))
+    return S.squad_backtest(squads, R.season_ratings_from(counts), seasons)
+
+
+SQUAD_BACKTEST_SQL = f"""
+WITH {RANGES_CTES},
+tested AS (
+  SELECT (SELECT min(season) FROM seasons WHERE season > q.hi) AS season, slot, player, CASE WHEN slot <= 6 THEN 'batting' ELSE 'bowling' END AS role
+  FROM squads q WHERE lo = (SELECT min(season) FROM seasons) AND hi < (SELECT max(season) FROM seasons)),
+placed AS (
+  SELECT season, role, player, adjusted, rank() OVER (PARTITION BY season, role ORDER BY adjusted DESC) AS place FROM season_long),
+sizes AS (SELECT season, role, count(*) AS players FROM season_long GROUP BY 1, 2)
+SELECT t.season, t.slot, t.player, t.role, p.adjusted, p.place, coalesce(z.players, 0) AS players
+FROM tested t LEFT JOIN placed p USING (season, role, player) LEFT JOIN sizes z USING (season, role)
+"""

@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -148,6 +149,28 @@ def committed_batches(spark: SparkSession, log_path: str) -> set[str]:
     return {r["batch"] for r in rows}
 
 
+def _not_stored(batch: DataFrame, table_path: str, partition_by: str, key: str) -> DataFrame:
+    """The rows of a batch that no other batch stored; nulls equal each other.
+
+    The batch is checkpointed, and only stored partitions that it has rows for
+    are read. Mostly there are none, and the batch goes through as it is.
+    """
+    spark = batch.sparkSession
+    if not path_exists(spark, table_path):
+        return batch
+    checkpoint_dir(spark)
+    batch = batch.checkpoint()
+    values = [r[0] for r in batch.select(partition_by).distinct().collect()]
+    schema = T.StructType([*batch.schema.fields, T.StructField("load_batch", T.StringType())])
+    stored = spark.read.schema(schema).parquet(table_path)
+    stored = stored.where((F.col("load_batch") != key) & (F.col(partition_by).isin(values) | F.col(partition_by).isNull()))
+    if stored.isEmpty():
+        return batch
+    new, old = batch.alias("new"), stored.alias("old")
+    same = [F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`")) for c in batch.columns]
+    return new.join(old, reduce(lambda a, b: a & b, same), "left_anti")
+
+
 def load_in_batches(
     batches: Iterable[tuple[str, Callable[[], DataFrame]]],
     table_path: str,
@@ -159,11 +182,13 @@ def load_in_batches(
 
     A batch already in the log is skipped. A stop after a batch's data was
     written but before it was logged reruns that batch, and the dynamic
-    partition overwrite replaces what it wrote, so the table never holds a
-    ball twice and no batch is skipped. Batches may share values of
-    ``partition_by``, as late balls of a season do: column ``load_batch`` of
-    the table keeps them apart. ``max_batches`` bounds how many batches this
-    call loads (a scheduled job's slice). Returns the number loaded.
+    partition overwrite replaces what it wrote, so no batch is skipped or
+    loaded twice. Batches may share values of ``partition_by``, as late balls
+    of a season do: column ``load_batch`` of the table keeps them apart. Rows
+    that an earlier batch brought already are left out, so a ball sent again
+    later is stored once; a batch itself holds each row once. ``max_batches``
+    bounds how many batches this call loads (a scheduled job's slice). Returns
+    the number loaded.
     """
     loaded = 0
     done: set[str] | None = None
@@ -176,6 +201,7 @@ def load_in_batches(
             done = committed_batches(spark, log_path)
         if key in done:
             continue
+        frame = _not_stored(frame, table_path, partition_by, key)
         written = Observation()
         counted = frame.withColumn("load_batch", F.lit(key)).observe(written, F.count(F.lit(1)).alias("rows"))
         target = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -101,6 +101,16 @@ def test_batches_of_one_season_are_all_kept(spark):
     assert sorted(r["x"] for r in spark.read.parquet(f"{root}/t").collect()) == [1, 2, 3, 4]
 
 
+def test_a_row_sent_again_is_stored_once(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    batch = lambda *rows: lambda: spark.createDataFrame(list(rows), "season int, x int, y string")
+    batches = [("monday", batch((2020, 1, None), (2020, 2, "b"))), ("tuesday", batch((2020, 1, None), (2020, 2, "c"), (2021, 1, None))), ("again", batch((2020, 2, "b")))]
+    assert ingest.load_in_batches(batches, f"{root}/t", f"{root}/log", "season") == 3
+    stored = spark.read.parquet(f"{root}/t").collect()
+    assert sorted((r["season"], r["x"], r["y"] or "", r["load_batch"]) for r in stored) == [
+        (2020, 1, "", "monday"), (2020, 2, "b", "monday"), (2020, 2, "c", "tuesday"), (2021, 1, "", "tuesday")]
+
+
 def test_a_match_that_changes_season_is_stored_once(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     at = datetime.datetime(2021, 5, 1)
