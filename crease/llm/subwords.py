@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +24,17 @@ from crease.llm.tables import stored
 
 #: Words that a worker remembers: the first that it meets, as frequent words come early.
 REMEMBERED = 400_000
-ROWS_AT_ONCE = 256
-BYTES_AT_ONCE = 1 << 20
+#: Text cut into words at once; the more, the fewer words are looked up twice.
+BYTES_AT_ONCE = 1 << 22
 #: New words encoded in one go; the tokenizer holds some hundred bytes for each of their ids meanwhile.
 WORDS_AT_ONCE = 20_000
 
 #: White space as the tokenizer's pattern has it: what the first string and the second name.
 _NARROW, _WIDE = "\t-\r ", "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BLANK = _NARROW + _WIDE
-_PIECES = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+\\Z")
 #: The tokenizer cuts white space before its last character, so only three in a row, or two at the end, stay together.
-_TOGETHER = re.compile(f"[{_BLANK}]{{3}}|[{_BLANK}]{{2}}\\Z")
-_HINTS = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\v", "\f")
-_WIDE_HINTS = tuple(c for c in map(chr, range(0x80, 0x3001)) if re.match(f"[{_WIDE}]", c))
+_PLAIN = f"\\A[^{_BLANK}]"
+_TOGETHER = f"[{_BLANK}]{{3}}|[{_BLANK}]{{2}}\\z"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -43,17 +42,6 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class Known(dict):
-    """Ids by word, which notes the words that it was asked for in vain."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.missing: set[str] = set()
-
-    def __missing__(self, word: str) -> None:
-        self.missing.add(word)
-
-
 class Encoder:
     """Texts to ids, as native unsigned integers of 16 or 32 bits in a byte string."""
 
@@ -68,8 +56,12 @@ class Encoder:
         self.code = id_code(len(vocabulary))
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a blank
+        added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        #: tokens that the tokenizer cuts out of a text before it looks at blanks
+        self.whole = "|".join(added) or None
         #: ids of a beginning of a text, and of what follows it: a word after a blank, or a line's first word with its break
-        self.first, self.later = Known(), Known()
+        self.first: dict[str, bytes] = {}
+        self.later: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
@@ -95,33 +87,50 @@ class Encoder:
         raw, width = ids.tobytes(), ids.itemsize
         return [raw[width * a : width * b] for a, b in zip(bounds, bounds[1:])]
 
-    def _learned(self, known: Known, blank: str) -> dict[str, bytes]:
-        """Ids of the words just missed, which are remembered while there is room."""
-        missing, known.missing = known.missing, set()
-        odd = [w for w in missing if not blank or not w or w[0].isspace()]
-        plain = list(missing.difference(odd))
-        found = dict(zip(odd, self._encode_each([w if w[:1] == "\n" else blank + w for w in odd])))
-        for k in range(0, len(plain), WORDS_AT_ONCE):
-            some = plain[k : k + WORDS_AT_ONCE]
-            found.update(zip(some, self._encode_words(some)))
+    def _ids_of(self, words: pa.Array, known: dict[str, bytes], blank: str) -> list[bytes]:
+        """Ids of words, with ``blank`` before each but those that begin a line; new ones are remembered while there is room."""
+        names = words.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(known.get, names))
+        new = [k for k, x in enumerate(ids) if x is None]
+        if not new:
+            return ids
+        plain = pc.match_substring_regex(words, _PLAIN).to_numpy(zero_copy_only=False) if blank else np.zeros(len(words), bool)
+        new = np.array(new)
+        odd, new = new[~plain[new]].tolist(), new[plain[new]].tolist()
+        learned = self._encode_each([names[k] if names[k][:1] == "\n" else blank + names[k] for k in odd])
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            learned += self._encode_words([names[j] for j in new[k : k + WORDS_AT_ONCE]])
+        for k, x in zip(odd + new, learned):
+            ids[k] = x
         if len(known) < REMEMBERED:
-            known.update(found)
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        cut = []
-        first, later = self.first.__getitem__, self.later.__getitem__
-        for text in texts:
-            if (any(x in text for x in _HINTS) or not text.isascii() and any(x in text for x in _WIDE_HINTS)) and _TOGETHER.search(text):
-                head, tail = _PIECES.findall(text), []
-            else:
-                head, *tail = text.replace("\n", " \n").split(" ")
-                head = [head]
-            cut.append((head, tail, list(map(first, head)), list(map(later, tail))))
-        heads, tails = self._learned(self.first, ""), self._learned(self.later, " ")
-        full = lambda words, ids, new: [new[w] if x is None else x for w, x in zip(words, ids)] if new and None in ids else ids
-        return [b"".join(full(head, start, heads)) + b"".join(full(tail, rest, tails)) for head, tail, start, rest in cut]
+            known.update(zip([names[k] for k in odd + new], learned))
+        return ids
+
+    def _joined(self, texts: pa.Array) -> list[bytes]:
+        """The ids of texts whose blanks stand alone: each different word is looked up once, and its ids are copied."""
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        words, bounds = cut.flatten(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        kinds = words.dictionary_encode()
+        at = kinds.indices.to_numpy().copy()
+        at[bounds[:-1]] = len(kinds.dictionary) + np.arange(len(texts))  # a text's first word has no blank before it
+        found = self._ids_of(kinds.dictionary, self.later, " ") + self._ids_of(words.take(pa.array(bounds[:-1])), self.first, "")
+        _, offsets, data = pa.array(found, pa.binary()).take(pa.array(at)).buffers()
+        ends = np.frombuffer(offsets, np.int32)[bounds].tolist()
+        raw = data.to_pybytes() if data else b""
+        return [raw[a:b] for a, b in zip(ends, ends[1:])]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of a string column; null texts are empty."""
+        texts = texts.fill_null("")
+        if not len(texts):
+            return []
+        together = pc.match_substring_regex(texts, _TOGETHER)
+        if self.whole:
+            together = pc.or_(together, pc.match_substring_regex(texts, self.whole))
+        odd = iter(self._encode_each(texts.filter(together).to_pylist()))
+        plain = texts.filter(pc.invert(together))
+        others = iter(self._joined(plain) if len(plain) else [])
+        return [next(odd if x else others) for x in together.to_pylist()]
 
 
 def id_code(vocabulary: int) -> str:
@@ -135,18 +144,15 @@ def vocabulary_size(tokenizer: str) -> int:
     return Tokenizer.from_file(tokenizer).get_vocab_size()
 
 
-def _runs(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Texts in runs of bounded size, with the place of their first; only one run at a time is held as strings."""
-    run: list[str] = []
-    size = start = 0
-    for k in range(len(texts)):
-        run.append(texts[k].as_py() or "")
-        size += len(run[-1])
-        if len(run) >= ROWS_AT_ONCE or size >= BYTES_AT_ONCE:
-            yield start, run
-            run, size, start = [], 0, k + 1
-    if run:
-        yield start, run
+def _runs(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Texts in runs of bounded size, or one longer text, with the place of their first."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        yield start, texts.slice(start, stop - start)
+        start = stop
 
 
 def token_table(docs: DataFrame, id_col: str, text: str, end_id: int, tokenizer: str, name: str = "tokens") -> DataFrame:
