@@ -2,8 +2,9 @@
 
 Every version of a document is addressed by the SHA-256 of its text. A ledger
 keeps the findings of each text under each version of the rules, so a scan
-reads only pairs it has not met and joins the findings back to every document
-that has, or once had, the text.
+reads only pairs it has not met. It also keeps which document had which text
+at any scan, so a secret that was edited out since is still reported for every
+document that once had it.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ MORE = (
 )
 RULES = BASE + MORE
 
+#: Where a ledger keeps its pairs of document and text. Readers of the findings beside it pass over the underscore.
+HISTORY = "_documents"
 FOUND = "array<struct<start: long, place: int, kind: string, end: long>>"
 
 
@@ -73,7 +76,8 @@ def scan(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, id_col: st
 
     Texts that the ledger in folder ``ledger`` does not have under these rules are scanned once each, however
     many documents share them, and added. Null texts count as empty; repeated rows and null ids are kept.
-    Texts without any rule's hint are entered as clean without being scanned.
+    Texts without any rule's hint are entered as clean without being scanned. Pairs of id and text that the ledger does
+    not know are added for ``exposures``.
     """
     spark, version = docs.sparkSession, version_of(rules)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -94,10 +98,26 @@ def scan(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, id_col: st
     suspects = unseen.filter("body is not null").dropDuplicates(["blob"]).select("blob", "body")
     clean.unionByName(suspects.mapInPandas(scanned, schema)).write.mode("append").parquet(path)
 
+    pairs = versions.select("id", "blob")
+    history = f"{ledger}/{HISTORY}"
+    pairs.limit(0).write.mode("append").parquet(history)
+    known = spark.read.schema(pairs.schema).parquet(history).select(F.col("id").alias("known_id"), F.col("blob").alias("known_blob"))
+    new = pairs.distinct().join(known, F.col("id").eqNullSafe(F.col("known_id")) & (F.col("blob") == F.col("known_blob")), "left_anti")
+    new.write.mode("append").parquet(history)
+
     findings = spark.read.schema(schema).parquet(path).filter("size(found) > 0")
     return versions.drop("body").join(findings, "blob", "left").select(F.col("id").alias(id_col), "blob", F.coalesce("found", F.array().cast(FOUND)).alias("found"))
 
 
+def exposures(spark: SparkSession, ledger: str, rules: Sequence[Rule] = RULES, id_col: str = "doc_id") -> DataFrame:
+    """Every text with a finding that a document had at any scan of the ledger: id, blob and found.
+
+    Only texts scanned under ``rules`` are known to hold anything; a document that had several such texts has several rows.
+    """
+    findings = spark.read.schema(f"blob string, found {FOUND}").parquet(f"{ledger}/rules={version_of(rules)}").filter("size(found) > 0")
+    return spark.read.parquet(f"{ledger}/{HISTORY}").join(findings, "blob").select(F.col("id").alias(id_col), "blob", "found")
+
+
 def listed(found: Column) -> Column:
     """Findings as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
