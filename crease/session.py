@@ -2,7 +2,8 @@
 
 Jobs cut lineage with reliable checkpoints and write their stored tables in
 the folder the cluster names in ``spark.checkpoint.dir``. A session without one
-uses a folder in its SQL warehouse, which all executors share as well.
+uses a folder in its SQL warehouse. On a cluster, that must not lie on the
+driver's own disk, which the executors don't share.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get(CHECKPOINT_CONF) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    configured = sc.getConf().get(CHECKPOINT_CONF)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        configured = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
