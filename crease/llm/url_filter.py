@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from crease.llm.tables import stored
 
 DAMPING = 0.85
-STEPS = 12
 #: Steps between two written tables, so that plans stay short.
 WRITE_EVERY = 4
+#: Scores are passed on until none can change by more than this any more.
+SETTLED = 0.001
 #: Share of the distrust that a host would have if every host were blocked.
 BLOCK_FROM = 0.5
 
@@ -114,13 +115,17 @@ def standings(hosts: DataFrame, links: DataFrame) -> DataFrame:
     gain = F.when(F.col("kind") == "trusted", DAMPING).otherwise(DAMPING * F.col("unruled"))
     state = hosts.select("host", (1 - F.col("trusted") - F.col("blocked")).alias("unruled"), kinds)
     state = seeds = stored(state.select("host", "kind", "score", own.alias("own"), gain.alias("gain")), "host-seeds")
-    for step in range(1, STEPS + 1):
-        sent = routes.join(state.select(F.col("host").alias("from"), "kind", "score"), ["from", "kind"])
-        received = sent.groupBy("host", "kind").agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-        score = F.col("own") + F.col("gain") * F.coalesce("received", F.lit(0.0))
-        state = seeds.join(received, ["host", "kind"], "left").select("host", "kind", score.alias("score"))
-        if step % WRITE_EVERY == 0:
-            state = stored(state, "host-scores")
+    left = DAMPING**WRITE_EVERY  # the most that remains of a change after so many steps
+    moved = 1.0
+    while moved * left / (1 - left) > SETTLED:
+        before = state.select("host", "kind", F.col("score").alias("before"))
+        for _ in range(WRITE_EVERY):
+            sent = routes.join(state.select(F.col("host").alias("from"), "kind", "score"), ["from", "kind"])
+            received = sent.groupBy("host", "kind").agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+            score = F.col("own") + F.col("gain") * F.coalesce("received", F.lit(0.0))
+            state = seeds.join(received, ["host", "kind"], "left").select("host", "kind", score.alias("score"))
+        state = stored(state, "host-scores")
+        moved = state.join(before, ["host", "kind"]).agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
     part = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
     return state.groupBy("host").agg(part("trusted").alias("trust"), part("blocked").alias("distrust"))
 
