@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crease.plans import career, league, players, ranges
+from crease.plans import career, innings, league, players, publishing, ranges, record
 
 
 def plan_text(df):
@@ -11,7 +11,8 @@ def plan_text(df):
 
 def test_no_python_evaluation_or_cartesian_products(spark, small_dir):
     for query in (league.standings, league.team_consistency, players.batting_ratings, career.player_profile,
-                  ranges.squad_candidates, ranges.all_range_squads):
+                  ranges.squad_candidates, ranges.all_range_squads, innings.match_scorecards,
+                  innings.reconcile_results, innings.innings_progress, record.match_history, publishing.clean_requests):
         text = plan_text(query(spark, small_dir))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text, (query.__name__, bad)
