@@ -5,6 +5,9 @@ ball: how often each side won in earlier seasons, lately and over all years,
 by how many runs an over it outscored its opponents, how it fared against this
 one, and who won the toss. A logistic model without a constant weighs them, so
 swapping the sides turns a probability p into 1 - p.
+
+A chase is rated after each of its overs by a second logistic model, from the
+runs still needed, the overs left and the wickets lost.
 """
 
 from __future__ import annotations
@@ -15,9 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.scorecards import innings_progress
+from crease.session import checkpoint_dir
+
 #: Matches that a side is taken to have played with even results before its first one.
 PRIOR_MATCHES = 10
 FEATURES = ["all_years", "last_season", "run_rate", "meetings", "toss", "toss_batting"]
+#: Overs of a full innings.
+OVERS = 20
 
 
 def side_seasons(matches: DataFrame, balls: DataFrame) -> DataFrame:
@@ -86,3 +94,47 @@ def predict_winners(matches: DataFrame, balls: DataFrame, season: int | None = N
     model = LogisticRegression(fitIntercept=False, regParam=0.01, maxIter=50).fit(vector.transform(shown))
     chance: Column = vector_to_array("probability")[1]
     return model.transform(vector.transform(asked)).select("id", "team1", "team2", chance.alias("p_team1"))
+
+
+def chase_states(matches: DataFrame, balls: DataFrame) -> DataFrame:
+    """Every over of every chase with the runs still needed at its end, and whether the chase succeeded in the end."""
+    overs = innings_progress(balls.where(F.col("inning") <= 2)).where(F.col("needed").isNotNull())
+    chase = Window.partitionBy("match_id")
+    states = overs.withColumn("success", F.min("needed").over(chase) == 0)
+    return states.join(matches.select(F.col("id").alias("match_id"), "season"), "match_id").select(
+        "season", "match_id", "over", "needed", F.col("wickets_so_far").alias("wickets"), "success"
+    )
+
+
+def chase_features() -> dict[str, Column]:
+    """What a chase is judged by: runs needed, on a plain and a bent scale, each also by the overs left; and wickets."""
+    left = F.greatest(F.lit(OVERS) - F.col("over"), F.lit(0)) / OVERS
+    runs, bent = F.col("needed") / 100, F.log1p(F.col("needed"))
+    return {
+        "left": left, "left_squared": left * left, "runs": runs, "runs_left": runs * left, "runs_squared": runs * runs, "bent": bent, "bent_left": bent * left,
+        "rate": F.col("needed") / (OVERS * left + 1) / 10, "wickets": F.col("wickets") / 10, "wickets_left": F.col("wickets") / 10 * left,
+    }
+
+
+def predict_chases(matches: DataFrame, balls: DataFrame, season: int | None = None) -> DataFrame:
+    """Every over of the chases of ``season`` (the latest, if not given) with ``p_success``, the chance that the chase succeeds.
+
+    Learned from the overs of earlier seasons' chases. If those all ended
+    alike, or there are none, every chance is their share of successes, with
+    one success and one failure added. A chase that needs no more runs has
+    succeeded.
+    """
+    season = season if season is not None else matches.agg(F.max("season")).first()[0]
+    features = chase_features()
+    checkpoint_dir(matches.sparkSession)  # one small row per over, read by every step of the fit
+    states = chase_states(matches, balls).checkpoint().withColumns({f"f_{name}": value for name, value in features.items()})
+    past = states.where((F.col("season") < season) & (F.col("needed") > 0)).withColumn("label", F.col("success").cast("double"))
+    asked = states.where(F.col("season") == season).drop("success")
+    n, won = past.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if 0 < won < n:
+        vector = VectorAssembler(inputCols=[f"f_{name}" for name in features], outputCol="features")
+        asked = LogisticRegression(regParam=1e-4, maxIter=40).fit(vector.transform(past)).transform(vector.transform(asked))
+        chance = vector_to_array("probability")[1]
+    else:
+        chance = F.lit((won + 1) / (n + 2))
+    return asked.select("match_id", "over", "needed", F.when(F.col("needed") == 0, 1.0).otherwise(chance).alias("p_success"))

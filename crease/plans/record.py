@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.operators import forecasts
 from crease.operators import matches as M
-from crease.operators.forecasts import predict_winners
 from crease.operators.history import match_history as versions
 from crease.operators.overview import season_values as values_by_season
 from crease.operators.strength import team_strength as strengths
@@ -58,4 +58,9 @@ def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_match_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each side of the latest season's matches is to win, learned from the seasons before."""
-    return predict_winners(M.current_matches(feeds.match_feed(spark, data_dir)), load_balls(spark, data_dir))
+    return forecasts.predict_winners(M.current_matches(feeds.match_feed(spark, data_dir)), load_balls(spark, data_dir))
+
+
+def predict_chases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each chase of the latest season was to succeed after each over, learned from the seasons before."""
+    return forecasts.predict_chases(M.current_matches(feeds.match_feed(spark, data_dir)), load_balls(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crease.operators.balls import clean_balls
-from crease.operators.forecasts import predict_winners
+from crease.operators.forecasts import predict_chases, predict_winners
 from crease.operators.matches import current_matches
 from made_up import deliveries, feed
 
@@ -36,3 +36,36 @@ def test_forecasts(spark):
 
 def test_without_a_past(spark):
     assert set(forecast(spark, season(1, 2022, lambda a, b, k: a), [{}]).values()) == {0.5}
+
+
+def chase(match, target, per_over, overs=20):
+    """An innings of ``target`` - 1 runs and a chase with the same runs in every over."""
+    return [dict(match_id=match, batsman_runs=target - 1)] + [
+        dict(match_id=match, inning=2, batting_team="B", bowling_team="A", over=k + 1, batsman_runs=per_over) for k in range(overs)
+    ]
+
+
+def rated(spark, played, year=2022):
+    """Chances by match and over; ``played`` maps a match to its season and balls."""
+    matches = current_matches(feed(spark, *[dict(id=k, season=season) for k, (season, _) in played.items()]))
+    balls = clean_balls(deliveries(spark, *[b for _, own in played.values() for b in own]), matches)
+    return {(r["match_id"], r["over"]): (r["needed"], r["p_success"]) for r in predict_chases(matches, balls, year).collect()}
+
+
+def test_chases(spark):
+    past = {k: (2020 + k % 2, chase(k, 100 + 7 * (k % 20), 4 + k % 7)) for k in range(60)}
+    now = {100: (2022, chase(100, 120, 10)), 101: (2022, chase(101, 200, 4)), 102: (2022, [dict(match_id=102)]), 103: (2022, chase(103, 120, 10, overs=5))}
+    found = rated(spark, past | now)
+    assert len(found) == 45 and all(0 <= p <= 1 for _, p in found.values())
+    assert found[100, 12] == (0, 1.0) and found[100, 11][0] == 10
+    assert found[100, 8][1] > 0.5 > found[101, 8][1] and found[101, 19][1] < 0.1
+    # what comes later in the match or in its season changes nothing
+    assert all(found[103, k] == found[100, k] for k in range(1, 6))
+    alone = rated(spark, past | {103: now[103]})
+    assert all(alone[103, k][1] == pytest.approx(found[103, k][1], abs=1e-9) for k in range(1, 6))
+
+
+def test_chases_without_a_past(spark):
+    assert {p for _, p in rated(spark, {1: (2022, chase(1, 300, 4))}).values()} == {0.5}
+    lost = rated(spark, {1: (2021, chase(1, 300, 4)), 2: (2022, chase(2, 300, 4))})
+    assert {p for _, p in lost.values()} == {1 / 22}
