@@ -134,32 +134,47 @@ def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (earlier << 16) | (before << 8) | text[2:], starts
 
 
-def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each of a task's most common words is the next common word after another, or its first."""
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a slice of text."""
     for batch in batches:
         for _, raw, rows in text_slices(batch.column(0)):
-            begin, end, bounds = word_bounds(raw, rows)
-            hashes = word_hashes(raw, begin, end).view(np.int64)
-            unique, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            common = np.sort(np.argsort(-counts, kind="stable")[:COMMON])
-            which = np.full(len(unique), -1)
-            which[common] = np.arange(len(common))
-            found = which[place]
-            found = found[found >= 0]
-            pairs, n = np.unique(found[:-1] * COMMON + found[1:], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(unique[common[pairs // COMMON]]), pa.array(unique[common[pairs % COMMON]]), pa.array(n)], names=["a", "b", "n"])
+            begin, end, _ = word_bounds(raw, rows)
+            unique, n = np.unique(word_hashes(raw, begin, end).view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(unique), pa.array(n)], names=["hash", "n"])
+
+
+def _company(common: np.ndarray):
+    """How often each of the common words (sorted hashes) is the next common one of its text after another, by their places."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(common) ** 2, np.int64)
+        for batch in batches:
+            for _, raw, rows in text_slices(batch.column(0)):
+                begin, end, bounds = word_bounds(raw, rows)
+                hashes = word_hashes(raw, begin, end).view(np.int64)
+                at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+                found = np.flatnonzero(common[at] == hashes)
+                row, at = np.searchsorted(bounds, found, side="right"), at[found]
+                together = row[1:] == row[:-1]
+                total += np.bincount((at[:-1] * len(common) + at[1:])[together], minlength=len(total))
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs // len(common)), pa.array(pairs % len(common)), pa.array(total[pairs])], names=["a", "b", "n"])
+
+    return count
 
 
 def context_groups(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the most common words, sorted, and the group of each: words that follow each other share one."""
-    pairs = stored(texts.mapInArrow(_company, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "company")
-    most = pairs.groupBy("a").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "a").limit(COMMON)
-    words = np.sort(np.array([r["a"] for r in most.collect()], dtype=np.int64))
+    """Hashes of the most common words, sorted, and the group of each: words that follow each other share one.
+
+    Both come from exact counts over all texts, so they don't depend on how the table is stored.
+    """
+    counts = texts.mapInArrow(_occurrences, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    words = np.sort(np.array([r["hash"] for r in counts.orderBy(F.desc("n"), "hash").limit(COMMON).collect()], dtype=np.int64))
     if len(words) <= GROUPS:
         return words, np.arange(len(words))
     matrix = np.zeros((len(words), len(words)))
-    for r in pairs.filter(F.col("a").isin(words.tolist()) & F.col("b").isin(words.tolist())).collect():
-        matrix[np.searchsorted(words, r["a"]), np.searchsorted(words, r["b"])] = r["n"]
+    for r in texts.mapInArrow(_company(words), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).collect():
+        matrix[r["a"], r["b"]] = r["n"]
     matrix += matrix.T + 1e-9
     scale = 1 / np.sqrt(matrix.sum(axis=1))
     points = np.linalg.eigh(matrix * scale[:, None] * scale)[1][:, -GROUPS:]
