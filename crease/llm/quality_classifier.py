@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.words import text_slices
@@ -22,6 +22,8 @@ from crease.llm.words import text_slices
 BITS = 18
 #: Labelled texts that the model is fitted on, at most; which ones depends on their ids alone.
 TRAINED_ON = 12_000
+#: Bytes that their runs may take together; of long texts, fewer are used.
+TRAINED_BYTES = 400 << 20
 ROUNDS = 12
 #: Cost of an error, and what each run is taken to have been seen beforehand in either class.
 COST, PRIOR = 1.0, 1.0
@@ -103,12 +105,17 @@ def score(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "d
     """One row per row of ``docs``: id, held_out, score (0 to 1, higher: label 1 likelier) and predicted.
 
     Only ids for which ``held_out`` (a condition on the id) is false are learned from, and of those at most
-    TRAINED_ON. Null labels, ids with contradicting labels and labels without a document are left out. Null and
+    TRAINED_ON, or fewer if their runs could take more than TRAINED_BYTES. Null labels, ids with contradicting labels and labels without a document are left out. Null and
     empty texts have no runs and score as the model's constant says.
     """
     known = labels.filter(~held_out & F.col(label).isNotNull()).groupBy(id_col).agg(F.min(label).alias("label"), F.max(label).alias("most"))
     known = known.filter("label = most").orderBy(F.xxhash64(id_col), id_col).limit(TRAINED_ON).select(F.col(id_col).alias("id"), "label")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    # a run takes four bytes, and no text has more than 2**BITS different ones
+    size = F.least(4 * F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), F.lit(4 << BITS))
+    sizes = rows.select("id", size.alias("size")).join(F.broadcast(known), "id").groupBy("id", "label").agg(F.sum("size").alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))  # over one small row for each of these ids
+    known = sizes.withColumn("so_far", so_far).filter(F.col("so_far") <= TRAINED_BYTES).select("id", "label")
 
     def indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
