@@ -148,7 +148,8 @@ def _other_labels(anchors: pa.Table, rows: pa.Table, primes: list[int], size: in
 def _in_blocks(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int], find: Callable, columns: list[str]) -> DataFrame:
     """Apply ``find`` to every block of anchors with every block of rows."""
     many_anchors, many_rows = blocks
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    # int on both sides, as the sequences are: numbers of other types hash apart, and blocks would not meet
+    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = anchors.withColumn("a", block(many_anchors)).withColumn("r", every(many_rows))
     right = rows.withColumn("r", block(many_rows)).withColumn("a", every(many_anchors))

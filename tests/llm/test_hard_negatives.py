@@ -42,6 +42,22 @@ def test_same_as_plain_search(spark, monkeypatch):
     assert len(want) > 100 and sorted(tuple(r) for r in found.collect()) == want
 
 
+def test_blocks_meet_in_any_partition(spark):
+    """Every block of rows meets every block of anchors, also when they are spread over many partitions."""
+    draw = np.random.default_rng(5)
+    rows = [(k, [float(np.float32(x)) for x in draw.normal(size=4) + 1], k % 3, "x") for k in range(200)]
+    own = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in own}
+    for name, value in own.items():
+        spark.conf.set(name, value)
+    try:
+        found = sorted(tuple(r) for r in H.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == plain_search(rows, 10)
+
+
 def test_empty_and_lonely_rows(spark):
     rows = spark.createDataFrame([(10, [1.0], 1, "x"), (11, [1.0], 2, "x")], SCHEMA)
     assert H.mine(rows, F.col("vec_id") == 10).count() == 0  # no positive
