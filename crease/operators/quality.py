@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.scalars import parse_match_date
 from crease.operators.matches import latest_messages
+from crease.operators.repeats import distinct_rows
 
 EXTRA_COLUMNS = ("wide_runs", "bye_runs", "legbye_runs", "noball_runs", "penalty_runs")
 
@@ -62,7 +63,7 @@ def validate_feeds(feed: DataFrame, deliveries: DataFrame, requests: DataFrame)
         ).alias("bad_totals"),
         F.count_if(_padded("batsman") | _padded("non_striker") | _padded("bowler")).alias("padded_names"),
     )
-    ball_distinct = deliveries.distinct().agg(F.count(F.lit(1)).alias("d"))
+    ball_distinct = distinct_rows(deliveries).agg(F.count(F.lit(1)).alias("d"))
     unknown = deliveries.join(ids, "match_id", "left_anti").agg(F.count(F.lit(1)).alias("unknown_match"))
     balls = ball_counts.select(
         (F.col("n") - ball_distinct.select("d").scalar()).alias("repeated_rows"),
