@@ -82,7 +82,8 @@ def predict_winners(matches: DataFrame, balls: DataFrame, season: int | None = N
     probability is 0.5. A side that never played before counts as an average one.
     """
     season = season if season is not None else matches.agg(F.max("season")).first()[0]
-    features = match_features(matches, balls)
+    checkpoint_dir(matches.sparkSession)  # one small row per match, read by every step of the fit
+    features = match_features(matches, balls).checkpoint()
     decided = features.where((F.col("season") < season) & F.col("winner").isin(F.col("team1"), F.col("team2")))
     # each match is shown from both sides, so that neither place has an advantage
     shown = decided.withColumn("sign", F.explode(F.array(F.lit(1.0), F.lit(-1.0))))
