@@ -12,9 +12,8 @@ runs still needed, the overs left and the wickets lost.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +74,15 @@ def match_features(matches: DataFrame, balls: DataFrame) -> DataFrame:
     )
 
 
+def chance(model: LogisticRegressionModel, features: list[str]) -> Column:
+    """The probability that a fitted model gives, from its weights alone.
+
+    A model with its training summary holds on to the session, which can't always be sent to tasks.
+    """
+    weighed = [F.lit(float(weight)) * F.col(name) for weight, name in zip(model.coefficients, features)]
+    return 1 / (1 + F.exp(-sum(weighed, F.lit(float(model.intercept)))))
+
+
 def predict_winners(matches: DataFrame, balls: DataFrame, season: int | None = None) -> DataFrame:
     """Each match of ``season`` (the latest, if not given) with ``p_team1``, the probability that team1 wins.
 
@@ -93,8 +101,7 @@ def predict_winners(matches: DataFrame, balls: DataFrame, season: int | None = N
         return asked.select("id", "team1", "team2", F.lit(0.5).alias("p_team1"))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(fitIntercept=False, regParam=0.01, maxIter=50).fit(vector.transform(shown))
-    chance: Column = vector_to_array("probability")[1]
-    return model.transform(vector.transform(asked)).select("id", "team1", "team2", chance.alias("p_team1"))
+    return asked.select("id", "team1", "team2", chance(model, FEATURES).alias("p_team1"))
 
 
 def chase_states(matches: DataFrame, balls: DataFrame) -> DataFrame:
@@ -133,9 +140,9 @@ def predict_chases(matches: DataFrame, balls: DataFrame, season: int | None = No
     asked = states.where(F.col("season") == season).drop("success")
     n, won = past.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if 0 < won < n:
-        vector = VectorAssembler(inputCols=[f"f_{name}" for name in features], outputCol="features")
-        asked = LogisticRegression(regParam=1e-4, maxIter=40).fit(vector.transform(past)).transform(vector.transform(asked))
-        chance = vector_to_array("probability")[1]
+        inputs = [f"f_{name}" for name in features]
+        vector = VectorAssembler(inputCols=inputs, outputCol="features")
+        succeeds = chance(LogisticRegression(regParam=1e-4, maxIter=40).fit(vector.transform(past)), inputs)
     else:
-        chance = F.lit((won + 1) / (n + 2))
-    return asked.select("match_id", "over", "needed", F.when(F.col("needed") == 0, 1.0).otherwise(chance).alias("p_success"))
+        succeeds = F.lit((won + 1) / (n + 2))
+    return asked.select("match_id", "over", "needed", F.when(F.col("needed") == 0, 1.0).otherwise(succeeds).alias("p_success"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from crease.operators.balls import clean_balls
 from crease.operators.forecasts import predict_chases, predict_winners
@@ -34,6 +36,13 @@ def test_forecasts(spark):
     assert all(turned[k] == pytest.approx(1 - p, abs=1e-9) for k, p in found.items())
 
 
+def test_after_rows_were_observed(spark):
+    """A session that has counted rows as they were written can't be sent to tasks, and needn't be."""
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    past = [m for n in range(2) for m in season(10 * n, 2018 + n, lambda a, b, k: a)]
+    assert all(0 < p < 1 for p in forecast(spark, past + season(100, 2022, lambda a, b, k: a), [{}]).values())
+
+
 def test_without_a_past(spark):
     assert set(forecast(spark, season(1, 2022, lambda a, b, k: a), [{}]).values()) == {0.5}
 
