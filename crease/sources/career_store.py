@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.balls import BOWLING_BUCKETS, fielding_credits, role_histograms
 from crease.operators.ratings import SeasonCounts, career_from
+from crease.session import fresh_dir
 from crease.sources.ingest import path_exists
 
 _HISTOGRAM = ", ".join(f"r{n} bigint" for n in BOWLING_BUCKETS)
@@ -22,6 +23,8 @@ TABLES = {
     "credits": "season int, player string, by_batsman bigint, by_bowler bigint, batch string",
     "matches": "match_id bigint, batch string",
 }
+#: The columns of a ball that the counts need.
+COUNTED = ("season", "match_id", "batsman", "bowler", "batsman_runs", "total_runs", "player_dismissed", "dismissal_kind", "fielder")
 
 
 def _read(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
@@ -37,11 +40,14 @@ def add_balls(balls: DataFrame, store_dir: str, batch: str) -> None:
     A batch holds whole matches. Adding it again under its name replaces it, so
     a load that stopped half-way is simply repeated. Balls of matches that
     another batch brought already are passed over, so a match that is
-    sent again under a new name counts once.
+    sent again under a new name counts once. What is counted is stored first,
+    so the balls are read and cleaned once for all three tables.
     """
     spark = balls.sparkSession
     known = _read(spark, store_dir, "matches").where(F.col("batch") != batch).select("match_id").distinct()
-    new = balls.join(known, "match_id", "left_anti")
+    counted = fresh_dir(spark, "new-balls")
+    balls.join(known, "match_id", "left_anti").select(*COUNTED).write.parquet(counted)
+    new = spark.read.parquet(counted)
     # the matches are named last: until then a stopped load has claimed none of them
     for table, rows in (
         ("histograms", role_histograms(new)), ("credits", fielding_credits(new)), ("matches", new.select("match_id").distinct()),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from crease.operators.balls import clean_balls
 from crease.operators.matches import current_matches
 from crease.operators.ratings import career_ratings
@@ -31,5 +33,20 @@ def test_updates(spark):
     assert rows(career_store.stored_career_ratings(spark, store)) == want
 
 
+def test_each_ball_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def read(_match):
+        reads.add(1)
+        return True
+
+    matches = current_matches(feed(spark, dict(id=1, season=2020)))
+    clean = clean_balls(deliveries(spark, *[dict(match_id=1, ball=k) for k in range(5)]), matches)
+    balls = spark.createDataFrame(clean.collect(), clean.schema)
+    career_store.add_balls(balls.where(read("match_id")), tempfile.mkdtemp(prefix="career-") + "/store", "2020")
+    assert reads.value == 5
+
+
 def test_empty_store(spark):
     assert career_store.stored_career_ratings(spark, tempfile.mkdtemp(prefix="career-") + "/none").count() == 0
