@@ -32,3 +32,13 @@ def test_profile_plan_reads_stored_counts_not_balls(spark, small_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "deliveries.parquet" not in text
     assert df.count() > 0
+
+
+def test_both_count_tables_are_made_in_one_job(spark, small_dir, monkeypatch):
+    """Two jobs would each search all balls for repeated ones."""
+    balls, stored = players.load_balls(spark, small_dir), []
+    checkpoint = type(balls).checkpoint
+    monkeypatch.setattr(type(balls), "checkpoint", lambda frame, *a, **k: stored.append(frame) or checkpoint(frame, *a, **k))
+    counts = R.stored_season_counts(balls)
+    assert len(stored) == 1
+    assert counts.hist.count() and counts.credits.count()
