@@ -4,8 +4,8 @@ Every ball is explained by the mean, what its batsman adds and what its bowler
 adds. These additions are the ones that leave the least squared error, with a
 penalty that draws players with few balls towards the mean. They solve one
 linear equation per player, which holds only the opponents that the player
-met. Conjugate gradients solve them: every step sends one number to each
-opponent, whatever the number of balls.
+met. Conjugate gradients solve them: every step sends one number per player to
+the table of meetings, which stays where it is.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def opponent_adjusted(balls: DataFrame, penalty: float = PENALTY, tolerance: flo
     ``adjusted`` is at most ``tolerance`` times the mean away from the exact solution. Without balls, no rows.
     """
     checkpoint_dir(balls.sparkSession)
-    met = meetings(balls).checkpoint()
+    met = meetings(balls).repartition(*PLAYER).checkpoint()  # a player's meetings together, so that a step adds them up in place
     players = met.groupBy(*PLAYER).agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
     mean = met.where("role = 'batting'").agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
 
@@ -47,7 +47,7 @@ def opponent_adjusted(balls: DataFrame, penalty: float = PENALTY, tolerance: flo
     total = lambda a, b, by=F.lit(1.0): F.sum(F.col(a) * F.col(b) / by)
     while True:
         sent = now.select(opposite.alias("role"), F.col("player").alias("opponent"), "step")
-        received = met.join(sent, ["role", "opponent"]).groupBy(*PLAYER).agg(F.sum(F.col("balls") * F.col("step")).alias("received"))
+        received = met.join(F.broadcast(sent), ["role", "opponent"]).groupBy(*PLAYER).agg(F.sum(F.col("balls") * F.col("step")).alias("received"))
         now = now.join(received, PLAYER).withColumn("change", F.col("own") * F.col("step") + F.col("received")).drop("received").checkpoint()
         sums = now.agg(
             total("missing", "missing"), total("step", "change"), total("missing", "missing", F.col("own")),

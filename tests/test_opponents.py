@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from crease.operators.opponents import opponent_adjusted
+from crease.plans.players import load_balls
 from made_up import deliveries
 
 
@@ -48,3 +49,24 @@ def test_easy_opponents_count_less(spark):
 def test_without_differences_or_balls(spark):
     assert {r["adjusted"] for r in rated(spark, [("Ann", "Bob", 0), ("Abe", "Bob", 0)]).values()} == {0.0}
     assert opponent_adjusted(deliveries(spark)).count() == 0
+
+
+def test_steps_do_not_move_the_meetings(spark, small_dir, monkeypatch):
+    """Each step moves rows by player only, however many meetings there are."""
+    plans = []
+    balls = load_balls(spark, small_dir)
+    checkpoint = type(balls).checkpoint
+
+    def noted(frame, *args, **kwargs):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *args, **kwargs)
+
+    monkeypatch.setattr(type(balls), "checkpoint", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        opponent_adjusted(balls)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = plans[1:]
+    moves = [line for plan in steps for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and not [line for line in moves if "opponent" in line]
