@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from crease.functions.scalars import parse_match_date
 from crease.operators.balls import clean_balls, unknown_match_balls
 from crease.operators.matches import MATCH_COLUMNS, current_matches, latest_messages
-from crease.session import checkpoint_dir
+from crease.session import checkpoint_dir, fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -152,14 +152,16 @@ def committed_batches(spark: SparkSession, log_path: str) -> set[str]:
 def _not_stored(batch: DataFrame, table_path: str, partition_by: str, key: str) -> DataFrame:
     """The rows of a batch that no other batch stored; nulls equal each other.
 
-    The batch is checkpointed, and only stored partitions that it has rows for
-    are read. Mostly there are none, and the batch goes through as it is.
+    The batch is set down once as Parquet, a small part of what a checkpoint of
+    its rows takes, and only stored partitions that it has rows for are read.
+    Mostly there are none, and the batch goes through as it is.
     """
     spark = batch.sparkSession
     if not path_exists(spark, table_path):
         return batch
-    checkpoint_dir(spark)
-    batch = batch.checkpoint()
+    staged = fresh_dir(spark, "batch")
+    batch.write.parquet(staged)
+    batch = spark.read.schema(batch.schema).parquet(staged)
     values = [r[0] for r in batch.select(partition_by).distinct().collect()]
     schema = T.StructType([*batch.schema.fields, T.StructField("load_batch", T.StringType())])
     stored = spark.read.schema(schema).parquet(table_path)

@@ -11,6 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from crease.session import checkpoint_dir
 from crease.sources import files, ingest
 from crease.sources.feeds import MATCH_FEED_SCHEMA
 
@@ -126,3 +127,16 @@ def test_a_match_that_changes_season_is_stored_once(spark):
     ingest.ingest_match_feed(spark.createDataFrame([row(2020, 0)], schema), root)
     merged = ingest.merge_matches(f"{root}/matches", spark.createDataFrame([row(2021, 1)], schema))
     assert [(r["id"], r["season"]) for r in merged.collect()] == [(1, 2021)]
+
+
+def test_a_batch_is_set_down_in_little_space(spark):
+    """While it is compared with stored rows, a batch takes what its Parquet file takes, not its rows at full length."""
+    root = tempfile.mkdtemp(prefix="batches-")
+    name = F.sha2((F.col("id") % 1000).cast("string"), 256).alias("name")
+    batch = lambda first: lambda: spark.range(first, first + 50000, 1, 1).select(F.lit(2020).alias("season"), "id", name)
+    base = checkpoint_dir(spark).removeprefix("file:")
+    used = lambda: sum(os.path.getsize(os.path.join(folder, f)) for folder, _, names in os.walk(base) for f in names)
+    before = used()
+    assert ingest.load_in_batches([("a", batch(0)), ("b", batch(50000))], f"{root}/t", f"{root}/log", "season") == 2
+    assert 0 < used() - before < 1_000_000
+    assert spark.read.parquet(f"{root}/t").count() == 100000
