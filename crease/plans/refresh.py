@@ -41,28 +41,28 @@ def ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.ingest_deliveries(feeds.deliveries(spark, data_dir), matches, out).balls
 
 
-def store_season_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the season table (ratings with histograms) by season and role; return it read back."""
+def store_season_table(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, R.SeasonCounts]:
+    """Write the season table (ratings with histograms) by season and role; return it read back, and its counts."""
     matches = M.current_matches(feeds.match_feed(spark, data_dir))
     balls = ingest.ingest_deliveries(feeds.deliveries(spark, data_dir), matches, f"{out_dir}/ingest").balls
+    counts = R.stored_season_counts(balls)
     path = f"{out_dir}/{SEASON_TABLE}"
-    R.season_table(balls).write.mode("overwrite").partitionBy("season", "role").parquet(path)
-    return spark.read.parquet(path)
+    R.season_table_from(counts).write.mode("overwrite").partitionBy("season", "role").parquet(path)
+    return spark.read.parquet(path), counts
 
 
 def season_ratings_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild and store every season's batting, bowling and fielding ratings."""
     out = out_dir or fresh_dir(spark, "season-ratings")
-    stored = store_season_table(spark, data_dir, out)
+    stored, _ = store_season_table(spark, data_dir, out)
     return stored.select("season", "role", "player", "score", "rate", "adjusted")
 
 
 def offline_squad_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole offline chain: balls, season, career and running-total ratings, squads by range."""
     out = out_dir or fresh_dir(spark, "squads")
-    season = store_season_table(spark, data_dir, out)
-    balls = spark.read.parquet(f"{out}/ingest/balls")
-    R.career_ratings(balls).write.mode("overwrite").partitionBy("role").parquet(f"{out}/{CAREER_TABLE}")
+    season, counts = store_season_table(spark, data_dir, out)
+    R.career_from(counts).write.mode("overwrite").partitionBy("role").parquet(f"{out}/{CAREER_TABLE}")
     seasons = M.seasons_present(M.current_matches(feeds.match_feed(spark, data_dir)))
     timelines = G.player_timelines(G.facts_from_season_table(season))
     G.cumulative_ratings(timelines, seasons).write.mode("overwrite").partitionBy("role").parquet(
