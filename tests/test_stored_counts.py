@@ -11,7 +11,7 @@ import pytest
 
 from comparisons import rows_of
 from crease.operators import ratings as R
-from crease.plans import career, players
+from crease.plans import career, players, refresh
 
 
 def _rows(df):
@@ -42,3 +42,11 @@ def test_both_count_tables_are_made_in_one_job(spark, small_dir, monkeypatch):
     counts = R.stored_season_counts(balls)
     assert len(stored) == 1
     assert counts.hist.count() and counts.credits.count()
+
+
+def test_squad_refresh_counts_the_balls_once(spark, small_dir, monkeypatch):
+    """Season and career ratings start from the same count tables."""
+    counted, season_counts = [], R.season_counts
+    monkeypatch.setattr(R, "season_counts", lambda balls: counted.append(balls) or season_counts(balls))
+    assert refresh.offline_squad_refresh(spark, small_dir).count()
+    assert len(counted) == 1
